@@ -11,20 +11,19 @@ input tables as ``<name>.parquet``, and returns the job's result as a DataFrame.
 * :mod:`~deflator.plans.incremental` – streaming and exactly-once incremental jobs.
 
 Reference SQL (DuckDB dialect, over views named after the input tables) for jobs whose
-result can be stated in SQL lives beside them in ``plans/sql/<job>.sql``.
+result can be stated in SQL lives beside them in :mod:`~deflator.plans.reference_sql`.
 """
 
 from __future__ import annotations
 
-from importlib import resources
+from deflator.plans.reference_sql import REFERENCE_SQL
 
 
 def reference_sql(name: str) -> str:
     """The reference SQL text of job ``name``."""
-    return resources.files("deflator.plans").joinpath("sql", f"{name}.sql").read_text(encoding="utf-8")
+    return REFERENCE_SQL[name]
 
 
 def reference_sql_names() -> list[str]:
     """Names of the jobs that have reference SQL."""
-    folder = resources.files("deflator.plans").joinpath("sql")
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+    return sorted(REFERENCE_SQL)
