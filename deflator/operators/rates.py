@@ -9,7 +9,7 @@ decimal number with a point). Rows repeating a ``fetch_id`` are copies and count
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deflator.functions.text import day_first_is_valid, parse_day_first, rate_value_is_valid
@@ -25,28 +25,49 @@ def unique_fetches(fetches: DataFrame) -> DataFrame:
     return fetches.dropDuplicates(["fetch_id"])
 
 
-def _element_is_record(e: Column) -> Column:
-    rec = F.from_json(e, RECORD_SCHEMA)
+def _body_elements() -> Column:
+    # Raw JSON text of each element of a status-200 body that is a JSON array; NULL otherwise.
+    # A body must start with ``[`` and end with ``]``, because the JSON reader would also
+    # accept a single object as an array of one.
+    body = F.trim(F.col("body"))
+    is_array_text = (F.col("status") == 200) & body.startswith("[") & body.endswith("]")
+    return F.when(is_array_text, F.from_json("body", "array<string>"))
+
+
+def _element_is_record(element: Column, data: Column, valor: Column) -> Column:
     return (
-        e.startswith("{")
-        & e.rlike(_VALOR_IS_TEXT)
-        & day_first_is_valid(rec["data"])
-        & rate_value_is_valid(rec["valor"])
+        element.startswith("{")
+        & element.rlike(_VALOR_IS_TEXT)
+        & day_first_is_valid(data)
+        & rate_value_is_valid(valor)
     )
 
 
-def with_usability(fetches: DataFrame) -> DataFrame:
-    """Add ``elements`` (raw JSON text of each array element) and ``usable``."""
-    body = F.trim(F.col("body"))
-    elements = F.when(F.col("status") == 200, F.from_json("body", "array<string>"))
-    usable = (
-        (F.col("status") == 200)
-        & body.startswith("[")
-        & body.endswith("]")
-        & F.col("elements").isNotNull()
-        & F.forall("elements", _element_is_record)
-    )
-    return fetches.withColumn("elements", elements).withColumn("usable", F.coalesce(usable, F.lit(False)))
+def checked_elements(fetches: DataFrame) -> DataFrame:
+    """One row per element of every unique fetch (one row with NULL ``pos`` for a fetch
+    without elements), with the element's raw ``data`` and ``valor`` and ``usable``, the
+    fetch-level verdict.
+
+    Each body is parsed once and each element once. The verdict is a window over
+    ``fetch_id``, which reuses the hash partitioning of the de-duplication, so it adds no
+    shuffle; a filter on it cannot be pushed below the window, so the parse is never
+    repeated inside a filter.
+    """
+    arrays = unique_fetches(fetches).withColumn("elements", _body_elements())
+    exploded = arrays.select(
+        "fetch_id", "run_id", "rate_code", "received_at", "status", "body",
+        F.col("elements").isNotNull().alias("is_array"),
+        F.posexplode_outer("elements").alias("pos", "element"))
+    rec = F.from_json("element", RECORD_SCHEMA)
+    items = exploded.select(
+        "fetch_id", "run_id", "rate_code", "received_at", "status", "body", "is_array",
+        F.col("pos").cast("int").alias("pos"), "element",
+        rec["data"].alias("data"), rec["valor"].alias("valor"))
+    element_ok = F.col("element").isNull() | F.coalesce(
+        _element_is_record(F.col("element"), F.col("data"), F.col("valor")), F.lit(False))
+    whole_fetch = Window.partitionBy("fetch_id")
+    usable = F.col("is_array") & F.min(element_ok).over(whole_fetch)
+    return items.withColumn("usable", F.coalesce(usable, F.lit(False)))
 
 
 def route_failed_fetches(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -60,21 +81,16 @@ def route_failed_fetches(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def quarantine_rate_bodies(fetches: DataFrame) -> DataFrame:
     """Status-200 fetches whose body cannot be read as rate records."""
-    checked = with_usability(unique_fetches(fetches))
-    return checked.where((F.col("status") == 200) & ~F.col("usable")).select(
+    checked = checked_elements(fetches)
+    first_row = F.col("pos").isNull() | (F.col("pos") == 0)
+    return checked.where((F.col("status") == 200) & ~F.col("usable") & first_row).select(
         "fetch_id", "run_id", "rate_code", "body")
 
 
 def record_rows(fetches: DataFrame) -> DataFrame:
     """One row per element of each usable fetch, raw texts plus the fetch's metadata."""
-    usable = with_usability(unique_fetches(fetches)).where("usable")
-    exploded = usable.select(
-        "fetch_id", "run_id", "rate_code", "received_at",
-        F.posexplode("elements").alias("pos", "element"))
-    rec = F.from_json("element", RECORD_SCHEMA)
-    return exploded.select(
-        "fetch_id", "run_id", "rate_code", "received_at", F.col("pos").cast("int").alias("pos"),
-        rec["data"].alias("data"), rec["valor"].alias("valor"))
+    return checked_elements(fetches).where(F.col("usable") & F.col("pos").isNotNull()).select(
+        "fetch_id", "run_id", "rate_code", "received_at", "pos", "data", "valor")
 
 
 def rate_records(fetches: DataFrame) -> DataFrame:
@@ -109,15 +125,21 @@ def _oldest_key() -> Column:
     return F.struct(F.col("received_at").isNotNull(), F.col("received_at"), F.col("fetch_id"), -F.col("pos"))
 
 
+def latest_observations(observations: DataFrame) -> DataFrame:
+    """The winning observation per (rate_code, period), keeping its receive time and position
+    so that tables reduced this way can be reduced again together with newer observations."""
+    best = F.max_by(F.struct("rate", "fetch_id", "received_at", "pos"), _newest_key())
+    return observations.groupBy("rate_code", "period").agg(best.alias("b")).select(
+        "rate_code", "period", "b.rate", "b.fetch_id", "b.received_at", "b.pos")
+
+
 def latest_rates(observations: DataFrame) -> DataFrame:
     """One rate per (rate_code, period), from the most recently received usable fetch.
 
     An aggregate with ``max_by`` rather than a ranking window: partial aggregation runs
     before the shuffle, so a code fetched many times does not gather in one task.
     """
-    best = F.max_by(F.struct("rate", "fetch_id"), _newest_key())
-    return observations.groupBy("rate_code", "period").agg(best.alias("b")).select(
-        "rate_code", "period", F.col("b.rate").alias("rate"), F.col("b.fetch_id").alias("fetch_id"))
+    return latest_observations(observations).select("rate_code", "period", "rate", "fetch_id")
 
 
 def rate_revisions(observations: DataFrame) -> DataFrame:

@@ -7,13 +7,19 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deflator import storage
 from deflator.catalog import Tables
 from deflator.operators import publications, rates
 
 
 def current_rates(t: Tables) -> DataFrame:
-    """One rate per (rate_code, period), from the newest usable response."""
-    return rates.latest_rates(rates.rate_observations(t.rate_fetches))
+    """One rate per (rate_code, period), from the newest usable response.
+
+    The table is small (one row per code and month) but costly to derive from the raw
+    responses, and jobs both size-check it and join it; it is checkpointed once so neither
+    use parses the responses again.
+    """
+    return storage.cut_lineage(rates.latest_rates(rates.rate_observations(t.rate_fetches)))
 
 
 def consensus_prices(t: Tables) -> DataFrame:

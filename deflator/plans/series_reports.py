@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from deflator.catalog import Tables
 from deflator.operators import analytics, publications
@@ -78,14 +79,17 @@ def annual_average_price(spark: SparkSession, tables_dir: str) -> DataFrame:
 def correlation_to_series(spark: SparkSession, tables_dir: str, reference_series: int | None = None) -> DataFrame:
     """Correlation of every series' monthly changes with a reference series'.
 
-    By default the reference is the series with the most workbooks.
+    By default the reference is the series with the most workbooks. Its changes are
+    computed from its own workbooks only (a pushed-down filter), then broadcast: they hold
+    at most one row per calendar month.
     """
     t = Tables(spark, tables_dir)
-    changes = analytics.monthly_price_change(consensus_prices(t))
     if reference_series is None:
-        reference = analytics.most_published_series(t.workbooks)
-    else:
-        reference = spark.createDataFrame([(int(reference_series),)], "series_id bigint")
+        reference_series = analytics.most_published_series(t.workbooks).first()["series_id"]
+    own = F.col("series_id") == F.lit(reference_series)
+    reference = analytics.monthly_price_change(publications.series_consensus_price(
+        publications.price_candidates(t.sheet_rows.where(own), t.workbooks.where(own))))
+    changes = analytics.monthly_price_change(consensus_prices(t)).where(~own)
     return analytics.correlation_to_series(changes, reference)
 
 
