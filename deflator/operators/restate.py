@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from deflator.functions.money import change_ratio, month_index, restate_additive, round_cents
 from deflator.joins import broadcast_if_small
 from deflator.operators.inflation import monthly_factors
-from deflator.operators.sheet import SO_FAR, WHOLE_WORKBOOK, clean_sheet, with_months
+from deflator.operators.sheet import clean_sheet, so_far, whole_workbook, with_months
 
 DEFAULT_ANCHOR = dt.date(2025, 3, 1)
 
@@ -36,7 +36,7 @@ def attach_rates(rows: DataFrame, latest: DataFrame) -> DataFrame:
 
 def with_cumulative_rates(rows: DataFrame) -> DataFrame:
     """Add ``cum_rate``: non-NULL rates summed down the sheet, NULL where the rate is."""
-    return rows.withColumn("cum_rate", F.when(F.col("rate").isNotNull(), F.sum("rate").over(SO_FAR)))
+    return rows.withColumn("cum_rate", F.when(F.col("rate").isNotNull(), F.sum("rate").over(so_far())))
 
 
 def with_anchor(rows: DataFrame, anchor: dt.date) -> DataFrame:
@@ -45,9 +45,9 @@ def with_anchor(rows: DataFrame, anchor: dt.date) -> DataFrame:
     in_anchor = F.col("period") == F.lit(anchor)
     key = F.when(in_anchor, F.col("row_idx"))
     return rows.withColumns({
-        "anchor_rows": F.count_if(in_anchor).over(WHOLE_WORKBOOK),
-        "anchor_row_idx": F.min(key).over(WHOLE_WORKBOOK),
-        "anchor_cum_rate": F.min_by("cum_rate", key).over(WHOLE_WORKBOOK),
+        "anchor_rows": F.count_if(in_anchor).over(whole_workbook()),
+        "anchor_row_idx": F.min(key).over(whole_workbook()),
+        "anchor_cum_rate": F.min_by("cum_rate", key).over(whole_workbook()),
     })
 
 

@@ -13,9 +13,21 @@ from pyspark.sql import functions as F
 
 from deflator.functions.text import month_text_is_valid, parse_month, parse_price, price_text_is_valid
 
-IN_SHEET_ORDER = Window.partitionBy("workbook_id").orderBy("row_idx")
-SO_FAR = IN_SHEET_ORDER.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-WHOLE_WORKBOOK = Window.partitionBy("workbook_id")
+
+
+def in_sheet_order():
+    """Rows of each workbook in sheet order."""
+    return Window.partitionBy("workbook_id").orderBy("row_idx")
+
+
+def so_far():
+    """Each workbook's rows from its first row through the current one."""
+    return in_sheet_order().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def whole_workbook():
+    """All rows of each workbook."""
+    return Window.partitionBy("workbook_id")
 
 
 def with_months(rows: DataFrame) -> DataFrame:
@@ -25,10 +37,10 @@ def with_months(rows: DataFrame) -> DataFrame:
     rows since it. This is the closed form of repeating "previous month plus one" until
     nothing changes; rows before a workbook's first readable month stay NULL.
     """
-    step = F.row_number().over(IN_SHEET_ORDER)
+    step = F.row_number().over(in_sheet_order())
     df = rows.withColumn("parsed", parse_month("period_raw")).withColumn("_step", step)
-    last_month = F.last("parsed", ignorenulls=True).over(SO_FAR)
-    last_step = F.last(F.when(F.col("parsed").isNotNull(), F.col("_step")), ignorenulls=True).over(SO_FAR)
+    last_month = F.last("parsed", ignorenulls=True).over(so_far())
+    last_step = F.last(F.when(F.col("parsed").isNotNull(), F.col("_step")), ignorenulls=True).over(so_far())
     df = df.withColumn(
         "period",
         F.coalesce(F.col("parsed"), F.add_months(last_month, (F.col("_step") - last_step).cast("int"))),
@@ -42,7 +54,7 @@ def with_prices(rows: DataFrame) -> DataFrame:
     The fill runs on text before parsing, so junk such as ``-`` is carried forward and then
     reads as NULL, as a missing price does.
     """
-    filled = F.last("price_raw", ignorenulls=True).over(SO_FAR)
+    filled = F.last("price_raw", ignorenulls=True).over(so_far())
     return rows.withColumn("price_filled", filled).withColumn("price", parse_price("price_filled"))
 
 
@@ -63,7 +75,7 @@ def impute_periods(rows: DataFrame) -> DataFrame:
 
 def forward_fill_prices(rows: DataFrame) -> DataFrame:
     """Last non-missing price text carried forward over missing ones, per workbook."""
-    filled = F.last("price_raw", ignorenulls=True).over(SO_FAR)
+    filled = F.last("price_raw", ignorenulls=True).over(so_far())
     return rows.select("workbook_id", "row_idx", filled.alias("price_filled"))
 
 
@@ -93,9 +105,9 @@ def previous_row(rows: DataFrame) -> DataFrame:
     """Each row with the row index and raw texts of the row before it in the sheet."""
     return rows.select(
         "workbook_id", "row_idx",
-        F.lag("row_idx").over(IN_SHEET_ORDER).alias("prev_row_idx"),
-        F.lag("period_raw").over(IN_SHEET_ORDER).alias("prev_period_raw"),
-        F.lag("price_raw").over(IN_SHEET_ORDER).alias("prev_price_raw"),
+        F.lag("row_idx").over(in_sheet_order()).alias("prev_row_idx"),
+        F.lag("period_raw").over(in_sheet_order()).alias("prev_period_raw"),
+        F.lag("price_raw").over(in_sheet_order()).alias("prev_price_raw"),
     )
 
 

@@ -1,0 +1,43 @@
+"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from compare import compare_with_sql, duckdb_tables
+from deflator.plans import reference_sql, reference_sql_names
+from deflator.plans.registry import JOBS
+
+# Jobs also checked on the tables with NULLs, repeated rows and repeated keys.
+ON_ODD_TABLES = [
+    "impute_periods", "clean_prices", "workbook_quality", "ingest_rates", "quarantine_rate_bodies",
+    "latest_rates", "real_price_series", "series_consensus_price", "price_revisions",
+    "duplicate_workbook_loads", "period_change", "history_duplicates", "upsert_history",
+    "upsert_preview", "refresh_history_changes", "correlation_to_series", "price_etl_run",
+]
+
+
+@pytest.fixture(scope="module")
+def small_db(small_tables):
+    return duckdb_tables(small_tables)
+
+
+@pytest.fixture(scope="module")
+def odd_db(odd_tables):
+    return duckdb_tables(odd_tables)
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_matches_reference_sql(spark, small_tables, small_db, name):
+    problems = compare_with_sql(JOBS[name](spark, small_tables), small_db, reference_sql(name))
+    assert not problems, "\n".join(problems)
+
+
+@pytest.mark.parametrize("name", ON_ODD_TABLES)
+def test_matches_reference_sql_on_odd_tables(spark, odd_tables, odd_db, name):
+    problems = compare_with_sql(JOBS[name](spark, odd_tables), odd_db, reference_sql(name))
+    assert not problems, "\n".join(problems)
+
+
+def test_every_reference_sql_names_a_job():
+    assert set(reference_sql_names()) <= set(JOBS)
