@@ -79,18 +79,27 @@ def route_failed_fetches(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return unique.where(ok), failed
 
 
-def quarantine_rate_bodies(fetches: DataFrame) -> DataFrame:
-    """Status-200 fetches whose body cannot be read as rate records."""
-    checked = checked_elements(fetches)
+def quarantined_fetches(checked: DataFrame) -> DataFrame:
+    """From :func:`checked_elements`: status-200 fetches whose body cannot be read."""
     first_row = F.col("pos").isNull() | (F.col("pos") == 0)
     return checked.where((F.col("status") == 200) & ~F.col("usable") & first_row).select(
         "fetch_id", "run_id", "rate_code", "body")
 
 
+def usable_records(checked: DataFrame) -> DataFrame:
+    """From :func:`checked_elements`: one row per element of each usable fetch."""
+    return checked.where(F.col("usable") & F.col("pos").isNotNull()).select(
+        "fetch_id", "run_id", "rate_code", "received_at", "pos", "data", "valor")
+
+
+def quarantine_rate_bodies(fetches: DataFrame) -> DataFrame:
+    """Status-200 fetches whose body cannot be read as rate records."""
+    return quarantined_fetches(checked_elements(fetches))
+
+
 def record_rows(fetches: DataFrame) -> DataFrame:
     """One row per element of each usable fetch, raw texts plus the fetch's metadata."""
-    return checked_elements(fetches).where(F.col("usable") & F.col("pos").isNotNull()).select(
-        "fetch_id", "run_id", "rate_code", "received_at", "pos", "data", "valor")
+    return usable_records(checked_elements(fetches))
 
 
 def rate_records(fetches: DataFrame) -> DataFrame:
