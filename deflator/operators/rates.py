@@ -46,7 +46,7 @@ def _element_is_record(element: Column, data: Column, valor: Column) -> Column:
 def checked_elements(fetches: DataFrame) -> DataFrame:
     """One row per element of every unique fetch (one row with NULL ``pos`` for a fetch
     without elements), with the element's raw ``data`` and ``valor`` and ``usable``, the
-    fetch-level verdict.
+    fetch-level verdict. The body itself is not repeated on element rows.
 
     Each body is parsed once and each element once. The verdict is a window over
     ``fetch_id``, which reuses the hash partitioning of the de-duplication, so it adds no
@@ -55,12 +55,12 @@ def checked_elements(fetches: DataFrame) -> DataFrame:
     """
     arrays = unique_fetches(fetches).withColumn("elements", _body_elements())
     exploded = arrays.select(
-        "fetch_id", "run_id", "rate_code", "received_at", "status", "body",
+        "fetch_id", "run_id", "rate_code", "received_at", "status",
         F.col("elements").isNotNull().alias("is_array"),
         F.posexplode_outer("elements").alias("pos", "element"))
     rec = F.from_json("element", RECORD_SCHEMA)
     items = exploded.select(
-        "fetch_id", "run_id", "rate_code", "received_at", "status", "body", "is_array",
+        "fetch_id", "run_id", "rate_code", "received_at", "status", "is_array",
         F.col("pos").cast("int").alias("pos"), "element",
         rec["data"].alias("data"), rec["valor"].alias("valor"))
     element_ok = F.col("element").isNull() | F.coalesce(
@@ -79,11 +79,13 @@ def route_failed_fetches(fetches: DataFrame) -> tuple[DataFrame, DataFrame]:
     return unique.where(ok), failed
 
 
-def quarantined_fetches(checked: DataFrame) -> DataFrame:
-    """From :func:`checked_elements`: status-200 fetches whose body cannot be read."""
+def quarantined_fetches(checked: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Status-200 fetches whose body cannot be read, from :func:`checked_elements` of
+    ``fetches``; the body is joined back only for these fetches."""
     first_row = F.col("pos").isNull() | (F.col("pos") == 0)
-    return checked.where((F.col("status") == 200) & ~F.col("usable") & first_row).select(
-        "fetch_id", "run_id", "rate_code", "body")
+    flagged = checked.where((F.col("status") == 200) & ~F.col("usable") & first_row).select("fetch_id")
+    bodies = unique_fetches(fetches).select("fetch_id", "run_id", "rate_code", "body")
+    return bodies.join(flagged, "fetch_id", "left_semi")
 
 
 def usable_records(checked: DataFrame) -> DataFrame:
@@ -94,7 +96,7 @@ def usable_records(checked: DataFrame) -> DataFrame:
 
 def quarantine_rate_bodies(fetches: DataFrame) -> DataFrame:
     """Status-200 fetches whose body cannot be read as rate records."""
-    return quarantined_fetches(checked_elements(fetches))
+    return quarantined_fetches(checked_elements(fetches), fetches)
 
 
 def record_rows(fetches: DataFrame) -> DataFrame:
