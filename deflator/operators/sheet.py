@@ -1,9 +1,11 @@
 """Cleaning of workbook rows: months, prices and per-workbook profiles.
 
-Every ordered step works per workbook in sheet order (``row_idx``). A workbook is one file, so
-its rows are a bounded group; the whole chain needs a single hash exchange on
-``workbook_id`` and every window below reuses it. A series with thousands of workbooks is
-spread over many tasks, unlike a window keyed by ``series_id``.
+Every ordered step works per workbook in sheet order (``row_idx``). A workbook is one sheet of
+one file, and a spreadsheet sheet holds at most 1,048,576 rows, so each window group has a
+hard size bound however large the tables grow; the whole chain needs a single hash exchange
+on ``workbook_id`` and every window below reuses its sort. A series with thousands of
+workbooks is spread over many tasks, unlike a window keyed by ``series_id``. Running sums
+stay sequential within a workbook, so they add one value at a time in sheet order.
 """
 
 from __future__ import annotations
