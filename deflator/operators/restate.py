@@ -51,15 +51,25 @@ def with_anchor(rows: DataFrame, anchor: dt.date) -> DataFrame:
     })
 
 
-def restate(rows: DataFrame, series: DataFrame, latest: DataFrame, anchor: dt.date = DEFAULT_ANCHOR) -> DataFrame:
+def restate(rows: DataFrame, series: DataFrame, latest: DataFrame, anchor: dt.date = DEFAULT_ANCHOR,
+            on_missing: str = "null") -> DataFrame:
     """Every workbook row cleaned, joined to its rate and restated (before the history join).
 
     Adds ``rate_code``, ``parsed``, ``period``, ``imputed``, ``price_filled``, ``price``,
-    ``rate``, ``cum_rate``, anchor columns and ``real_price``.
+    ``rate``, ``cum_rate``, anchor columns and ``real_price``. A workbook without a row in the
+    anchor month gets NULL real prices (``on_missing="null"``, so it never stops the others)
+    or fails the job with its id (``on_missing="raise"``).
     """
+    if on_missing not in ("null", "raise"):
+        raise ValueError("on_missing must be 'null' or 'raise'")
     df = clean_sheet(with_rate_codes(rows, series))
     df = with_anchor(with_cumulative_rates(attach_rates(df, latest)), anchor)
-    return df.withColumn("real_price", round_cents(restate_additive("price", "cum_rate", "anchor_cum_rate")))
+    real = round_cents(restate_additive("price", "cum_rate", "anchor_cum_rate"))
+    if on_missing == "raise":
+        message = F.format_string("workbook %d has no row in the anchor month %s",
+                                  F.col("workbook_id"), F.lit(anchor.isoformat()))
+        real = F.when(F.col("anchor_rows") == 0, F.raise_error(message).cast("double")).otherwise(real)
+    return df.withColumn("real_price", real)
 
 
 def join_rates(rows: DataFrame, series: DataFrame, latest: DataFrame) -> DataFrame:

@@ -166,3 +166,10 @@ def test_validate_sheet_rows_splits_problem_rows(spark):
     quarantined, passed = sheet.validate_sheet_rows(rows)
     assert sorted((r.row_idx, r.problem) for r in quarantined.collect()) == [(2, "period"), (3, "price"), (4, "both")]
     assert sorted(r.row_idx for r in passed.collect()) == [1, 5]
+
+
+def test_missing_anchor_can_be_made_an_error(spark, golden):
+    _, series, rates, _ = golden
+    rows = rows_df(spark, [("02/2025", "10,00"), ("04/2025", "11,00")], workbook_id=7)
+    with pytest.raises(Exception, match="workbook 7 has no row in the anchor month 2025-03-01"):
+        restate.restate(rows, series, rates, ANCHOR, on_missing="raise").collect()
