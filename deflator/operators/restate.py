@@ -170,15 +170,43 @@ def anchor_factors(latest: DataFrame, anchor: dt.date) -> DataFrame:
         "period", F.make_date((F.col("mi") / 12).cast("int"), (F.col("mi") % 12 + 1).cast("int"), F.lit(1)))
 
 
-def compound_real_price(rows: DataFrame, series: DataFrame, latest: DataFrame,
-                        anchor: dt.date = DEFAULT_ANCHOR) -> DataFrame:
-    """Each cleaned price restated by compounding monthly rates (not rounded)."""
-    df = clean_sheet(with_rate_codes(rows, series))
-    factors = broadcast_if_small(anchor_factors(latest, anchor).select("rate_code", "period", "from_anchor", "to_anchor"))
-    df = df.join(factors, ["rate_code", "period"], "left")
+def with_compound(rows: DataFrame, latest: DataFrame, anchor: dt.date = DEFAULT_ANCHOR) -> DataFrame:
+    """Add ``real_price_compound`` to cleaned rows carrying ``rate_code``, ``period`` and
+    ``price``: the price restated by compounding monthly rates (not rounded).
+
+    The factor table has one row per rate code and calendar month, so it is broadcast after
+    a size check.
+    """
+    factors = broadcast_if_small(
+        anchor_factors(latest, anchor).select("rate_code", "period", "from_anchor", "to_anchor"))
+    df = rows.join(factors, ["rate_code", "period"], "left")
     a = F.lit(anchor)
     real = (F.when(F.col("rate_code").isNull(), F.lit(None).cast("double"))
             .when(F.col("period") < a, F.col("price") * F.col("to_anchor"))
             .when(F.col("period") > a, F.col("price") / F.col("from_anchor"))
             .when(F.col("period") == a, F.col("price")))
-    return df.select("workbook_id", "row_idx", "period", "price", real.alias("real_price_compound"))
+    return df.withColumn("real_price_compound", real).drop("from_anchor", "to_anchor")
+
+
+def compound_real_price(rows: DataFrame, series: DataFrame, latest: DataFrame,
+                        anchor: dt.date = DEFAULT_ANCHOR) -> DataFrame:
+    """Each cleaned price restated by compounding monthly rates (not rounded)."""
+    df = with_compound(clean_sheet(with_rate_codes(rows, series)), latest, anchor)
+    return df.select("workbook_id", "row_idx", "period", "price", "real_price_compound")
+
+
+def restatement_method_gap(rows: DataFrame, series: DataFrame, latest: DataFrame,
+                           anchor: dt.date = DEFAULT_ANCHOR) -> DataFrame:
+    """Per series, the relative gap between the additive restatement (the published one) and
+    the compounded one over the same workbook rows: rows compared, mean and largest
+    ``|additive - compounded| / compounded``.
+
+    Both restatements come from one pass over the sheet order; the per-series summary is a
+    plain aggregate, combined partially before its shuffle.
+    """
+    df = with_compound(restate(rows, series, latest, anchor), latest, anchor)
+    gap = F.abs(F.try_divide(F.col("real_price") - F.col("real_price_compound"), F.col("real_price_compound")))
+    return df.select("series_id", gap.alias("gap")).where(F.col("gap").isNotNull()).groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("rows_compared"),
+        F.avg("gap").alias("mean_abs_gap"),
+        F.max("gap").alias("max_abs_gap"))

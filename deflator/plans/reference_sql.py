@@ -417,8 +417,9 @@ SELECT series_id, CAST(count(*) AS BIGINT) AS compared, avg(abs(change_vs_stored
        max(abs(change_vs_stored)) AS max_abs_change
 FROM real_prices WHERE change_vs_stored IS NOT NULL GROUP BY series_id"""
 
-COMPOUND_REAL_PRICE_SQL = _with(SHEET_CTES, RATE_CTES, _FACTORS) + f"""
-, bounds AS (SELECT rate_code, min(mi) AS lo, max(mi) AS hi FROM factors GROUP BY rate_code),
+# Cleaned rows restated by compounding the monthly rates between their month and the anchor.
+COMPOUND_CTES = f"""
+bounds AS (SELECT rate_code, min(mi) AS lo, max(mi) AS hi FROM factors GROUP BY rate_code),
 calendar AS (
   SELECT rate_code, unnest(range(lo - 1, greatest(hi, {ANCHOR_MONTH_INDEX}) + 1)) AS mi FROM bounds
 ),
@@ -441,15 +442,29 @@ to_anchor AS (
 rows_with_codes AS (
   SELECT c.*, cs.rate_code, year(c.period) * 12 + month(c.period) - 1 AS mi
   FROM cleaned c LEFT JOIN commodity_series cs ON cs.series_id = c.series_id
+),
+compounded AS (
+  SELECT r.workbook_id, r.row_idx, r.period, r.price,
+         CASE WHEN r.rate_code IS NULL THEN NULL
+              WHEN r.period < {ANCHOR} THEN r.price * t.growth
+              WHEN r.period > {ANCHOR} THEN r.price / f.growth
+              WHEN r.period = {ANCHOR} THEN r.price END AS real_price_compound
+  FROM rows_with_codes r
+  LEFT JOIN to_anchor t ON t.rate_code = r.rate_code AND t.mi = r.mi
+  LEFT JOIN from_anchor f ON f.rate_code = r.rate_code AND f.mi = r.mi
+)"""
+
+COMPOUND_REAL_PRICE_SQL = _with(SHEET_CTES, RATE_CTES, _FACTORS, COMPOUND_CTES) + """
+SELECT workbook_id, row_idx, period, price, real_price_compound FROM compounded"""
+
+RESTATEMENT_METHOD_GAP_SQL = _with(SHEET_CTES, RATE_CTES, RESTATE_CTES, _FACTORS, COMPOUND_CTES) + """
+, gaps AS (
+  SELECT r.series_id,
+         abs((r.real_price - c.real_price_compound) / NULLIF(c.real_price_compound, 0)) AS gap
+  FROM restated r JOIN compounded c USING (workbook_id, row_idx)
 )
-SELECT r.workbook_id, r.row_idx, r.period, r.price,
-       CASE WHEN r.rate_code IS NULL THEN NULL
-            WHEN r.period < {ANCHOR} THEN r.price * t.growth
-            WHEN r.period > {ANCHOR} THEN r.price / f.growth
-            WHEN r.period = {ANCHOR} THEN r.price END AS real_price_compound
-FROM rows_with_codes r
-LEFT JOIN to_anchor t ON t.rate_code = r.rate_code AND t.mi = r.mi
-LEFT JOIN from_anchor f ON f.rate_code = r.rate_code AND f.mi = r.mi"""
+SELECT series_id, CAST(count(*) AS BIGINT) AS rows_compared, avg(gap) AS mean_abs_gap, max(gap) AS max_abs_gap
+FROM gaps WHERE gap IS NOT NULL GROUP BY series_id"""
 
 # ---------------------------------------------------------------------------------------
 # Publications and consensus prices
@@ -727,6 +742,7 @@ REFERENCE_SQL: dict[str, str] = {
     "real_price_series": REAL_PRICE_SERIES_SQL,
     "stored_drift_summary": STORED_DRIFT_SUMMARY_SQL,
     "compound_real_price": COMPOUND_REAL_PRICE_SQL,
+    "restatement_method_gap": RESTATEMENT_METHOD_GAP_SQL,
     "latest_workbook_per_series": LATEST_WORKBOOK_PER_SERIES_SQL,
     "series_consensus_price": SERIES_CONSENSUS_PRICE_SQL,
     "price_revisions": PRICE_REVISIONS_SQL,

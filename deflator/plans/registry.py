@@ -51,6 +51,7 @@ JOBS: dict[str, Job] = {
     "real_price_series": restatement.real_price_series,
     "compound_real_price": restatement.compound_real_price,
     "stored_drift_summary": restatement.stored_drift_summary,
+    "restatement_method_gap": restatement.restatement_method_gap,
     "latest_workbook_per_series": series_reports.latest_workbook_per_series,
     "series_consensus_price": series_reports.series_consensus_price,
     "price_revisions": series_reports.price_revisions,
