@@ -46,9 +46,9 @@ def _element_is_record(element: Column, data: Column, valor: Column) -> Column:
 def checked_elements(fetches: DataFrame) -> DataFrame:
     """One row per element of every unique fetch (one row with NULL ``pos`` for a fetch
     without elements), with the element's raw ``data`` and ``valor`` and ``usable``, the
-    fetch-level verdict. The body itself is not repeated on element rows.
+    fetch-level decision. The body itself is not repeated on element rows.
 
-    Each body is parsed once and each element once. The verdict is a window over
+    Each body is parsed once and each element once. The decision is a window over
     ``fetch_id``, which reuses the hash partitioning of the de-duplication, so it adds no
     shuffle; a filter on it cannot be pushed below the window, so the parse is never
     repeated inside a filter.

@@ -10,20 +10,20 @@ input tables as ``<name>.parquet``, and returns the job's result as a DataFrame.
 * :mod:`~deflator.plans.etl` – the whole publish run, restartable.
 * :mod:`~deflator.plans.incremental` – streaming and exactly-once incremental jobs.
 
-Reference SQL (DuckDB dialect, over views named after the input tables) for jobs whose
-result can be stated in SQL lives beside them in :mod:`~deflator.plans.reference_sql`.
+Expected-result SQL (DuckDB dialect, over views named after the input tables) for jobs whose
+result can be stated in SQL lives beside them in :mod:`~deflator.plans.expected_sql`.
 """
 
 from __future__ import annotations
 
-from deflator.plans.reference_sql import REFERENCE_SQL
+from deflator.plans.expected_sql import EXPECTED_SQL
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL text of job ``name``."""
-    return REFERENCE_SQL[name]
+def expected_sql(name: str) -> str:
+    """The expected-result SQL text of job ``name``."""
+    return EXPECTED_SQL[name]
 
 
-def reference_sql_names() -> list[str]:
-    """Names of the jobs that have reference SQL."""
-    return sorted(REFERENCE_SQL)
+def expected_sql_names() -> list[str]:
+    """Names of the jobs that have expected-result SQL."""
+    return sorted(EXPECTED_SQL)

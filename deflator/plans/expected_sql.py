@@ -1,4 +1,4 @@
-r"""Reference SQL (DuckDB dialect) stating what the jobs return, for testing them.
+r"""Expected-result SQL (DuckDB dialect) stating what the jobs return, for testing them.
 
 Each constant is one standalone query over views named after the input tables
 (``sheet_rows``, ``workbooks``, ``commodity_series``, ``rate_fetches``, ``price_history``).
@@ -711,7 +711,7 @@ SELECT rate_code, date_trunc('hour', requested_at) AS window_start, CAST(count(*
 FROM fetches GROUP BY rate_code, date_trunc('hour', requested_at)"""
 
 
-REFERENCE_SQL: dict[str, str] = {
+EXPECTED_SQL: dict[str, str] = {
     "parse_sheet_months": PARSE_SHEET_MONTHS_SQL,
     "impute_periods": IMPUTE_PERIODS_SQL,
     "forward_fill_prices": FORWARD_FILL_PRICES_SQL,

@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference result as multisets of rows.
+"""Comparison of a Spark result with a DuckDB result as multisets of rows.
 
 Doubles are compared with a relative tolerance, because sums and logarithms may differ in
 the last bits between engines; everything else must be equal. Rows are matched after

@@ -1,11 +1,11 @@
-"""Every job with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Every job with expected-result SQL returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from compare import compare_with_sql, duckdb_tables
-from deflator.plans import reference_sql, reference_sql_names
+from deflator.plans import expected_sql, expected_sql_names
 from deflator.plans.registry import JOBS
 
 # Jobs also checked on the tables with NULLs, repeated rows and repeated keys.
@@ -27,17 +27,17 @@ def odd_db(odd_tables):
     return duckdb_tables(odd_tables)
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_matches_reference_sql(spark, small_tables, small_db, name):
-    problems = compare_with_sql(JOBS[name](spark, small_tables), small_db, reference_sql(name))
+@pytest.mark.parametrize("name", expected_sql_names())
+def test_matches_expected_sql(spark, small_tables, small_db, name):
+    problems = compare_with_sql(JOBS[name](spark, small_tables), small_db, expected_sql(name))
     assert not problems, "\n".join(problems)
 
 
 @pytest.mark.parametrize("name", ON_ODD_TABLES)
-def test_matches_reference_sql_on_odd_tables(spark, odd_tables, odd_db, name):
-    problems = compare_with_sql(JOBS[name](spark, odd_tables), odd_db, reference_sql(name))
+def test_matches_expected_sql_on_odd_tables(spark, odd_tables, odd_db, name):
+    problems = compare_with_sql(JOBS[name](spark, odd_tables), odd_db, expected_sql(name))
     assert not problems, "\n".join(problems)
 
 
-def test_every_reference_sql_names_a_job():
-    assert set(reference_sql_names()) <= set(JOBS)
+def test_every_expected_sql_names_a_job():
+    assert set(expected_sql_names()) <= set(JOBS)
