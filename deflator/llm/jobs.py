@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deflator.llm import byte_pairs, mixing
+from deflator.llm import byte_pairs, mixing, shingle_links
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -21,3 +21,8 @@ def mix_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count, and digests of the token ids and of the decoded bytes, of every document."""
     return byte_pairs.token_digests(_table(spark, tables_dir, "documents"))
+
+
+def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shingle count and near-duplicate component of every document."""
+    return shingle_links.similar_components(_table(spark, tables_dir, "documents"))

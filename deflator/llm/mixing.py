@@ -125,8 +125,9 @@ def mix_sources(documents: DataFrame, weights=WEIGHTS, share: float = SHARE,
         "block", F.explode(F.sequence(F.floor(F.col("start") / BLOCK_WORDS), last)))
     overlap = (F.least((F.col("block") + 1) * BLOCK_WORDS, F.col("start") + F.col("size"))
                - F.greatest(F.col("block") * BLOCK_WORDS, F.col("start")))
+    # The hint: Spark takes the slots for as few as the rows they are generated from.
     # Documents with words start at different positions of their source's stream.
-    taken = (pieces.join(taken_blocks, ["key", "block"], "left")
+    taken = (pieces.join(taken_blocks.hint("merge"), ["key", "block"], "left")
              .groupBy("key", "start").agg(
                  F.first("doc_id").alias("doc_id"), F.first("source").alias("source"), F.first("size").alias("size"),
                  F.sum(overlap * F.coalesce("times", F.lit(0))).cast("long").alias("taken")))
