@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deflator.llm import byte_pairs, mixing, shingle_links
+from deflator.llm import byte_pairs, mixing, shingle_links, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +26,23 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shingle count and near-duplicate component of every document."""
     return shingle_links.similar_components(_table(spark, tables_dir, "documents"))
+
+
+def labelled_for_fitting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with a toxicity label, without the third that is held out for evaluation."""
+    labels = _table(spark, tables_dir, "labels").select(F.col("doc_id").alias("of"), "toxic")
+    return (_table(spark, tables_dir, "documents").select("doc_id", "text")
+            .join(labels, F.col("doc_id") == F.col("of")).where(~held_out("doc_id")))
+
+
+def held_out(doc_id: str) -> Column:
+    """Whether a document's label is kept for evaluation only."""
+    return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score and decision for every document."""
+    grammar = toxicity.fit(labelled_for_fitting(spark, tables_dir))
+    scored = toxicity.toxicity(_table(spark, tables_dir, "documents"), grammar, "doc_id")
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
+                         (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))

@@ -8,7 +8,9 @@ difference, and linked sets of size n differ in at most n / 3 words. By the pige
 principle they share one of the first n / 3 + 1 words in any order common to all documents.
 The order puts words found in many documents last, so common lines make no candidates.
 
-Sets that share a sketch word form a group. Each group is first compared with one centre; sets
+Sets that share a sketch word form a group. A short sketch of one bit per part, whose Hamming
+distance has the same lower bound, rules out most pairs of a group that share a passage only.
+Each group is first compared with one centre; sets
 that do not end in the centre's component are then compared with the group's other sets. Thus
 no link is lost, and groups of near copies need about one comparison per set. Equal sets are
 one class from the start. All similarities are computed from the whole sets.
@@ -37,6 +39,8 @@ BAND = 8
 #: A sketch word is common when this share of all documents has it; at most the mean number of
 #: words in a sketch times its inverse can be, whatever the number of documents.
 COMMON = 1 / 512
+#: Bits of the short sketch.
+BITS = 1024
 #: Sketch words brought together in one task.
 GROUP_WORDS = 2_000_000
 
@@ -59,6 +63,12 @@ def sketch(shingles: np.ndarray, band: int) -> np.ndarray:
     return mix(words + mix(part[starts] + np.uint64(band << 40)))
 
 
+def sketch_bits(shingles: np.ndarray) -> bytes:
+    """The packed parities of the numbers of shingles in :data:`BITS` parts."""
+    part = (mix(shingles) >> np.uint64(40)) % np.uint64(BITS)
+    return np.packbits((np.bincount(part.astype(np.int64), minlength=BITS) & 1).astype(bool)).tobytes()
+
+
 def bands(size: int) -> set[int]:
     """The bands in which a set of this size meets any set it can be linked with: each pair
     meets in the band of the larger set."""
@@ -67,15 +77,16 @@ def bands(size: int) -> set[int]:
 
 
 def profiles(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``size`` and ``set_id`` of each document's shingle set. Rows with ``words``
+    """``doc_id``, ``size``, ``set_id`` and sketch ``bits`` of each document's shingle set. Rows with ``words``
     instead carry sketch words that many documents of one batch have, with their ``counts``."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, found, held = [], [], [], 0
+            sizes, ids, bits, found = [], [], [], []
             for shingles in shingle_sets(batch.column(1)):
                 sizes.append(len(shingles))
                 ids.append(set_id(shingles) if len(shingles) else None)
+                bits.append(sketch_bits(shingles) if len(shingles) else None)
                 if len(shingles):
                     found += [sketch(shingles, band) for band in bands(len(shingles))]
             words, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64),) * 2
@@ -84,12 +95,13 @@ def profiles(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([
                 pa.concat_arrays([batch.column(0), pa.nulls(1, batch.column(0).type)]),
                 pa.array(sizes + [None], pa.int64()), pa.array(ids + [None], pa.int64()),
+                pa.array(bits + [None], pa.binary()),
                 pa.array([None] * n + [words[often].view(np.int64)], pa.list_(pa.int64())),
                 pa.array([None] * n + [counts[often].astype(np.int64)], pa.list_(pa.int64())),
-            ], ["doc_id", "size", "set_id", "words", "counts"])
+            ], ["doc_id", "size", "set_id", "bits", "words", "counts"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        profile, "doc_id long, size long, set_id long, words array<long>, counts array<long>")
+        profile, "doc_id long, size long, set_id long, bits binary, words array<long>, counts array<long>")
 
 
 def common_words(profiled: DataFrame, n_documents: int) -> np.ndarray:
@@ -158,20 +170,30 @@ def shared_words(documents: DataFrame, common: np.ndarray, n_groups: int) -> Dat
     return parts.groupBy("part").applyInArrow(gather, "group_id long, set_id long, size int, score int")
 
 
-def whole_sets(documents: DataFrame, classes: DataFrame) -> DataFrame:
-    """``set_id`` and ``shingles`` (packed) of the documents that ``classes`` names as ``of``."""
+def possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of set ids that their short sketches do not rule out."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [x.tobytes() for x in shingle_sets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["set_id", "shingles"])
+            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(-1, BITS // 64) for i in (3, 4))
+            differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            # A similarity of s leaves (1 - s) / (1 + s) of both sizes to the symmetric difference.
+            keep = (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * batch.column(2).to_numpy()
+            yield batch.select([0, 1]).filter(pa.array(keep))
 
-    chosen = documents.select("doc_id", "text").join(classes, F.col("doc_id") == F.col("of"))
-    return chosen.select("set_id", "text").mapInArrow(pack, "set_id long, shingles binary").dropDuplicates(["set_id"])
+    left = classes.select(F.col("set_id").alias("a"), F.col("bits").alias("x"), F.col("size").alias("size_a"))
+    right = classes.select(F.col("set_id").alias("b"), F.col("bits").alias("y"), F.col("size").alias("size_b"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", F.expr("size_a + size_b").alias("sizes"), "x", "y")
+    return both.mapInArrow(compare, "a long, b long")
 
 
-def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a``, ``b`` of set ids whose sets are similar enough."""
+def linked(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of set ids whose whole sets are similar enough."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [x.tobytes() for x in shingle_sets(batch.column(1))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["set_id", "shingles"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,9 +206,14 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 keep.append(100 * same >= SIMILARITY * (len(both) - same))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    chosen = classes.join(named, "set_id").select("set_id", "of")
+    texts = documents.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("of")).select("set_id", "text")
+    sets = cut_lineage(texts.mapInArrow(pack, "set_id long, shingles binary").dropDuplicates(["set_id"]), "shingle-sets")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y")
+    return cut_lineage(both.mapInArrow(verify, "a long, b long"), "shingle-links")
 
 
 def similar_components(documents: DataFrame) -> DataFrame:
@@ -196,16 +223,16 @@ def similar_components(documents: DataFrame) -> DataFrame:
     n_documents, n_shingles = own.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     common = common_words(profiled, n_documents)
     groups = cut_lineage(shared_words(documents, common, n_shingles // 2 // GROUP_WORDS + 8), "shingle-groups")
-    first = own.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("of"))
-    sets = cut_lineage(whole_sets(documents, first.join(groups.select("set_id").distinct(), "set_id")), "shingle-sets")
+    classes = cut_lineage(own.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("of"), F.first("size").alias("size"), F.first("bits").alias("bits")), "shingle-classes")
 
     close = F.expr(f"100 * least(size, size_b) >= {SIMILARITY} * greatest(size, size_b)")
     pair = [F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")]
     centres = groups.groupBy("group_id").agg(F.max(F.struct("score", "set_id", "size")).alias("c")).select(
         "group_id", F.col("c.set_id").alias("b"), F.col("c.size").alias("size_b"))
-    tried = cut_lineage(groups.join(centres, "group_id").where("set_id != b").where(close).select(*pair).distinct(),
-                        "shingle-pairs")
-    links = cut_lineage(linked(tried, sets), "shingle-links")
+    first = groups.join(centres, "group_id").where("set_id != b").where(close).select(*pair).distinct()
+    tried = cut_lineage(possible(first, classes), "shingle-pairs")
+    links = linked(tried, classes, documents)
     reached = connected_components(links, "shingle-components")
 
     member = (groups.join(reached.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -214,10 +241,9 @@ def similar_components(documents: DataFrame) -> DataFrame:
         "group_id", F.coalesce("component", "b").alias("hub"))
     apart = member.join(hub, "group_id").where("component != hub").select(
         "group_id", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("other"))
-    rest = (member.join(apart, "group_id").where("component != other").where(close)
-            .select(*pair).distinct().join(tried, ["a", "b"], "left_anti"))
-    every = links.union(linked(rest, sets))
-    joined = connected_components(every, "shingle-components")
+    rest = member.join(apart, "group_id").where("component != other").where(close).select(*pair).distinct()
+    untried = cut_lineage(possible(rest, classes).join(tried, ["a", "b"], "left_anti"), "shingle-pairs")
+    joined = connected_components(links.union(linked(untried, classes, documents)), "shingle-components")
 
     placed = own.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
         "doc_id", "size", F.coalesce("component", "set_id").alias("component"))
