@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ BAND = 8
 #: A sketch word is common when this share of all documents has it; at most the mean number of
 #: words in a sketch times its inverse can be, whatever the number of documents.
 COMMON = 1 / 512
-#: Bits of the short sketch.
+#: Least bits of a short sketch; larger sets have as many as shingles, up to a power of two.
 BITS = 1024
 #: Sketch words brought together in one task.
 GROUP_WORDS = 2_000_000
@@ -64,9 +65,10 @@ def sketch(shingles: np.ndarray, band: int) -> np.ndarray:
 
 
 def sketch_bits(shingles: np.ndarray) -> bytes:
-    """The packed parities of the numbers of shingles in :data:`BITS` parts."""
-    part = (mix(shingles) >> np.uint64(40)) % np.uint64(BITS)
-    return np.packbits((np.bincount(part.astype(np.int64), minlength=BITS) & 1).astype(bool)).tobytes()
+    """The packed parities of the numbers of shingles in equal parts of the hash range."""
+    bits = max(BITS, 1 << (len(shingles) - 1).bit_length())
+    part = (mix(shingles) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(part, minlength=bits) & 1).astype(bool)).tobytes()
 
 
 def bands(size: int) -> set[int]:
@@ -113,15 +115,16 @@ def common_words(profiled: DataFrame, n_documents: int) -> np.ndarray:
 
 
 def shared_words(documents: DataFrame, common: np.ndarray, n_groups: int) -> DataFrame:
-    """Groups of sets that share a sketch word: ``group_id``, ``set_id``, ``size``, ``score``.
+    """Groups of sets that share a sketch word: ``group_id``, ``set_id``, ``size``, ``score``, ``rare``.
 
-    Groups with equal members are given once. ``score`` is the number of common words a set has.
+    Groups with equal members are given once. In groups of a common word, ``score`` is the number of
+    common words a set has, and ``rare`` the number of its others; elsewhere they are -1 and 0.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in batches:
-            words, owners, sizes, scores = [], [], [], []
+            words, owners, sizes, scores, rares = [], [], [], [], []
             for shingles in shingle_sets(batch.column(0)):
                 if not len(shingles) or (own := int(set_id(shingles))) in done:
                     continue
@@ -134,9 +137,10 @@ def shared_words(documents: DataFrame, common: np.ndarray, n_groups: int) -> Dat
                     owners.append(np.full(len(order), own, dtype=np.int64))
                     sizes.append(np.full(len(order), len(shingles), dtype=np.int32))
                     scores.append(np.where(often[order], often.sum(), -1).astype(np.int32))
+                    rares.append(np.where(often[order], (~often).sum(), 0).astype(np.int32))
             if not words:
                 continue
-            words, owners, sizes, scores = map(np.concatenate, (words, owners, sizes, scores))
+            words, owners, sizes, scores, rares = map(np.concatenate, (words, owners, sizes, scores, rares))
             # Common words need no partner from elsewhere: they are dealt out by set.
             by = np.where(scores >= 0, mix(owners.view(np.uint64)), words)
             group = (by % np.uint64(n_groups)).astype(np.int32)
@@ -144,17 +148,17 @@ def shared_words(documents: DataFrame, common: np.ndarray, n_groups: int) -> Dat
             starts = np.flatnonzero(np.diff(group[order], prepend=-1))
             cut = lambda x: [part.tobytes() for part in np.split(x[order], starts[1:])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(group[order][starts]), *(pa.array(cut(x), pa.binary()) for x in (words, owners, sizes, scores))],
-                ["part", "words", "owners", "sizes", "scores"])
+                [pa.array(group[order][starts]), *(pa.array(cut(x), pa.binary()) for x in (words, owners, sizes, scores, rares))],
+                ["part", "words", "owners", "sizes", "scores", "rares"])
 
     def gather(table: pa.Table) -> pa.Table:
         join = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind)
         words, owners = join("words", np.uint64), join("owners", np.int64)
-        sizes, scores = join("sizes", np.int32), join("scores", np.int32)
+        sizes, scores, rares = (join(name, np.int32) for name in ("sizes", "scores", "rares"))
         order = np.lexsort((owners, words))
-        words, owners, sizes, scores = words[order], owners[order], sizes[order], scores[order]
+        words, owners, sizes, scores, rares = (x[order] for x in (words, owners, sizes, scores, rares))
         new = np.concatenate(([True], (words[1:] != words[:-1]) | (owners[1:] != owners[:-1])))
-        words, owners, sizes, scores = words[new], owners[new], sizes[new], scores[new]
+        words, owners, sizes, scores, rares = (x[new] for x in (words, owners, sizes, scores, rares))
         starts = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
         count = np.diff(starts, append=len(words))
         members = np.add.reduceat(mix(owners.view(np.uint64)), starts) + count.astype(np.uint64)
@@ -163,11 +167,11 @@ def shared_words(documents: DataFrame, common: np.ndarray, n_groups: int) -> Dat
         keep = np.repeat(first & (count > 1), count) & (scores < 0) | (scores >= 0)
         group_id = np.where(scores >= 0, words, np.repeat(members, count))
         return pa.table({"group_id": group_id[keep].view(np.int64), "set_id": owners[keep],
-                         "size": sizes[keep], "score": scores[keep]})
+                         "size": sizes[keep], "score": scores[keep], "rare": rares[keep]})
 
     parts = documents.select("text").mapInArrow(
-        emit, "part int, words binary, owners binary, sizes binary, scores binary")
-    return parts.groupBy("part").applyInArrow(gather, "group_id long, set_id long, size int, score int")
+        emit, "part int, words binary, owners binary, sizes binary, scores binary, rares binary")
+    return parts.groupBy("part").applyInArrow(gather, "group_id long, set_id long, size int, score int, rare int")
 
 
 def possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -175,8 +179,16 @@ def possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint64).reshape(-1, BITS // 64) for i in (3, 4))
-            differ = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+            lengths = [pc.binary_length(batch.column(i)).to_numpy() for i in (3, 4)]
+            differ = np.zeros(len(batch), dtype=np.int64)
+            for long, short in set(zip(*(x.tolist() for x in lengths))):
+                rows = (lengths[0] == long) & (lengths[1] == short)
+                x, y = (np.frombuffer(b"".join(batch.column(i).filter(pa.array(rows)).to_pylist()), np.uint64)
+                        for i in (3, 4))
+                # Parts of a longer sketch fold onto those of a shorter one.
+                width = min(long, short) // 8
+                x, y = (np.bitwise_xor.reduce(v.reshape(rows.sum(), -1, width), axis=1) for v in (x, y))
+                differ[rows] = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
             # A similarity of s leaves (1 - s) / (1 + s) of both sizes to the symmetric difference.
             keep = (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * batch.column(2).to_numpy()
             yield batch.select([0, 1]).filter(pa.array(keep))
@@ -226,10 +238,12 @@ def similar_components(documents: DataFrame) -> DataFrame:
     classes = cut_lineage(own.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("of"), F.first("size").alias("size"), F.first("bits").alias("bits")), "shingle-classes")
 
-    close = F.expr(f"100 * least(size, size_b) >= {SIMILARITY} * greatest(size, size_b)")
+    # Sets that share no rare word differ in all their rare words.
+    close = F.expr(f"100 * least(size, size_b) >= {SIMILARITY} * greatest(size, size_b) and "
+                   f"{100 + SIMILARITY} * (rare + rare_b) <= {100 - SIMILARITY} * (size + size_b)")
     pair = [F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")]
-    centres = groups.groupBy("group_id").agg(F.max(F.struct("score", "set_id", "size")).alias("c")).select(
-        "group_id", F.col("c.set_id").alias("b"), F.col("c.size").alias("size_b"))
+    centres = groups.groupBy("group_id").agg(F.max(F.struct("score", "set_id", "size", "rare")).alias("c")).select(
+        "group_id", F.col("c.set_id").alias("b"), F.col("c.size").alias("size_b"), F.col("c.rare").alias("rare_b"))
     first = groups.join(centres, "group_id").where("set_id != b").where(close).select(*pair).distinct()
     tried = cut_lineage(possible(first, classes), "shingle-pairs")
     links = linked(tried, classes, documents)
@@ -240,7 +254,8 @@ def similar_components(documents: DataFrame) -> DataFrame:
     hub = centres.join(reached.withColumnRenamed("node", "b"), "b", "left").select(
         "group_id", F.coalesce("component", "b").alias("hub"))
     apart = member.join(hub, "group_id").where("component != hub").select(
-        "group_id", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("component").alias("other"))
+        "group_id", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("rare").alias("rare_b"),
+        F.col("component").alias("other"))
     rest = member.join(apart, "group_id").where("component != other").where(close).select(*pair).distinct()
     untried = cut_lineage(possible(rest, classes).join(tried, ["a", "b"], "left_anti"), "shingle-pairs")
     joined = connected_components(links.union(linked(untried, classes, documents)), "shingle-components")
