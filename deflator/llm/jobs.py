@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deflator.llm import byte_pairs, mixing, shingle_links, toxicity
+from deflator.llm import byte_pairs, mixing, nearest, page_text, shingle_links, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -28,13 +28,6 @@ def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shingle_links.similar_components(_table(spark, tables_dir, "documents"))
 
 
-def labelled_for_fitting(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents with a toxicity label, without the third that is held out for evaluation."""
-    labels = _table(spark, tables_dir, "labels").select(F.col("doc_id").alias("of"), "toxic")
-    return (_table(spark, tables_dir, "documents").select("doc_id", "text")
-            .join(labels, F.col("doc_id") == F.col("of")).where(~held_out("doc_id")))
-
-
 def held_out(doc_id: str) -> Column:
     """Whether a document's label is kept for evaluation only."""
     return F.crc32(F.col(doc_id).cast("string")) % 3 == 1
@@ -42,7 +35,20 @@ def held_out(doc_id: str) -> Column:
 
 def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score and decision for every document."""
-    grammar = toxicity.fit(labelled_for_fitting(spark, tables_dir))
-    scored = toxicity.toxicity(_table(spark, tables_dir, "documents"), grammar, "doc_id")
+    documents = _table(spark, tables_dir, "documents")
+    grammar = toxicity.fit(documents, _table(spark, tables_dir, "labels").where(~held_out("doc_id")))
+    scored = toxicity.toxicity(documents, grammar, "doc_id")
     return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"))
+
+
+def extract_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = page_text.main_texts(_table(spark, tables_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest vectors of every vector whose id is divisible by 50."""
+    vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest.nearest(vectors, F.col("id") % 50 == 0)

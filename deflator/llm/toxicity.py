@@ -212,10 +212,13 @@ def matched_clauses(documents: DataFrame, stems: tuple[str, ...], *columns: str)
     return chosen.mapInArrow(read, f"{kinds}, matches array<long>")
 
 
-def fit(labelled: DataFrame) -> Grammar:
-    """The grammar for rows with ``doc_id``, ``text`` and ``toxic`` (0 or 1)."""
-    known = labelled.where("toxic is not null").select("doc_id", "text", "toxic")
-    sample = cut_lineage(known.orderBy(F.xxhash64("doc_id")).limit(MAX_LABELLED).dropDuplicates(["text"]), "labelled")
+def fit(documents: DataFrame, labels: DataFrame) -> Grammar:
+    """The grammar for ``documents`` by ``labels`` with ``doc_id`` and ``toxic`` (0 or 1)."""
+    chosen = (labels.where("toxic is not null").select(F.col("doc_id").alias("of"), "toxic")
+              .orderBy(F.xxhash64("of"), "toxic").limit(MAX_LABELLED))
+    # At most MAX_LABELLED pairs of numbers are broadcast.
+    known = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("of"))
+    sample = cut_lineage(known.select("text", "toxic").dropDuplicates(["text"]), "labelled")
     stems = learn_stems(sample)
     seen = matched_clauses(sample, stems, "toxic")
     n = [F.sum((F.element_at("matches", i + 1) > 0).cast("int") * F.col("toxic")) for i in range(len(PATTERNS))]
