@@ -42,8 +42,9 @@ BAND = 8
 COMMON = 1 / 512
 #: Least bits of a short sketch; larger sets have as many as shingles, up to a power of two.
 BITS = 1024
-#: Sketch words brought together in one task.
-GROUP_WORDS = 2_000_000
+#: Sketch words brought together in one task, and packed at once.
+GROUP_WORDS = 1_000_000
+PACKED_WORDS = 500_000
 
 
 def set_id(shingles: np.ndarray) -> np.int64:
@@ -78,12 +79,22 @@ def bands(size: int) -> set[int]:
     return {band(size), band(size * 100 // SIMILARITY)}
 
 
+def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches cut by the length of their texts, the last column, to about :data:`PACKED_WORDS`."""
+    for batch in batches:
+        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_numpy())
+        piece = size // (PACKED_WORDS * 6)
+        edges = np.flatnonzero(np.diff(piece, prepend=-1, append=-1)) if len(piece) else []
+        for start, stop in zip(edges[:-1], edges[1:]):
+            yield batch.slice(start, stop - start)
+
+
 def profiles(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``size``, ``set_id`` and sketch ``bits`` of each document's shingle set. Rows with ``words``
     instead carry sketch words that many documents of one batch have, with their ``counts``."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_pieces(batches):
             sizes, ids, bits, found = [], [], [], []
             for shingles in shingle_sets(batch.column(1)):
                 sizes.append(len(shingles))
@@ -123,7 +134,7 @@ def shared_words(documents: DataFrame, common: np.ndarray, n_groups: int) -> Dat
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
-        for batch in batches:
+        for batch in in_pieces(batches):
             words, owners, sizes, scores, rares = [], [], [], [], []
             for shingles in shingle_sets(batch.column(0)):
                 if not len(shingles) or (own := int(set_id(shingles))) in done:
