@@ -42,6 +42,9 @@ ASIDE = re.compile(r"(?i)(?:^|[\s_-])(?:ad|ads|advert\w*|banner|promo\w*|sponsor
 #: Favour of a container's tag in a page's vote.
 FAVOUR = {"article": 3.0, "main": 2.0, "section": 1.1, "td": 0.9, "body": 0.5}
 
+#: Tasks over which the pages of one host are spread.
+SPREAD = 32
+
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
                     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*)(?:>|\Z)", re.S)
 _NAMES = re.compile(r"(?i)(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
@@ -185,7 +188,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
                      for page, path in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    winners = host_paths(pages).withColumnRenamed("host", "of")
-    named = pages.select("page_id", "url", "html").withColumn("host", host())
-    return (named.join(winners, F.col("host") == F.col("of"), "left").select("page_id", "url", "html", "path")
+    winners = host_paths(pages).select(F.col("host").alias("of"), "path", F.explode(
+        F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))).alias("share"))
+    named = (pages.select("page_id", "url", "html").withColumn("host", host())
+             .withColumn("part", F.pmod(F.xxhash64("page_id"), F.lit(SPREAD))))
+    return (named.join(winners, (F.col("host") == F.col("of")) & (F.col("part") == F.col("share")), "left").select("page_id", "url", "html", "path")
             .mapInArrow(extract, "page_id long, url string, text string"))
