@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deflator.llm import byte_pairs, mixing, nearest, page_text, shingle_links, toxicity
+from deflator.llm import (
+    byte_pairs,
+    mixing,
+    nearest,
+    page_text,
+    repeated_passages,
+    shingle_links,
+    toxicity,
+    vector_copies,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -52,3 +61,14 @@ def find_nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest vectors of every vector whose id is divisible by 50."""
     vectors = _table(spark, tables_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return nearest.nearest(vectors, F.col("id") % 50 == 0)
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every later copy of a passage of 50 words or more, with the document that keeps it."""
+    return repeated_passages.repeated_passages(_table(spark, tables_dir, "documents"))
+
+
+def link_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of near duplicates and component of every embedding."""
+    return vector_copies.near_copies(_table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector")))
