@@ -39,7 +39,9 @@ SIMILARITY = 75
 BAND = 8
 #: A sketch word is common when this share of all documents has it; at most the mean number of
 #: words in a sketch times its inverse can be, whatever the number of documents.
-COMMON = 1 / 512
+COMMON = 1 / 8192
+#: Sketch words counted at once, and their least count there to be reported.
+COUNTED_WORDS, REPORTED = 4_000_000, 3
 #: Least bits of a short sketch; larger sets have as many as shingles, up to a power of two.
 BITS = 1024
 #: Sketch words brought together in one task, and packed at once.
@@ -91,27 +93,40 @@ def in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def profiles(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``size``, ``set_id`` and sketch ``bits`` of each document's shingle set. Rows with ``words``
-    instead carry sketch words that many documents of one batch have, with their ``counts``."""
+    instead carry sketch words that several documents of one task have, with their ``counts``."""
+
+    names = ["doc_id", "size", "set_id", "bits", "words", "counts"]
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
         for batch in in_pieces(batches):
-            sizes, ids, bits, found = [], [], [], []
+            sizes, ids, bits = [], [], []
             for shingles in shingle_sets(batch.column(1)):
                 sizes.append(len(shingles))
                 ids.append(set_id(shingles) if len(shingles) else None)
                 bits.append(sketch_bits(shingles) if len(shingles) else None)
                 if len(shingles):
                     found += [sketch(shingles, band) for band in bands(len(shingles))]
-            words, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64),) * 2
-            often = counts >= max(3, len(batch) * COMMON)
-            n = len(sizes)
+                    held += len(shingles)
+            none = pa.nulls(len(sizes), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([
-                pa.concat_arrays([batch.column(0), pa.nulls(1, batch.column(0).type)]),
-                pa.array(sizes + [None], pa.int64()), pa.array(ids + [None], pa.int64()),
-                pa.array(bits + [None], pa.binary()),
-                pa.array([None] * n + [words[often].view(np.int64)], pa.list_(pa.int64())),
-                pa.array([None] * n + [counts[often].astype(np.int64)], pa.list_(pa.int64())),
-            ], ["doc_id", "size", "set_id", "bits", "words", "counts"])
+                batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(bits, pa.binary()),
+                none, none], names)
+            if held > COUNTED_WORDS:
+                yield often(found)
+                found, held = [], 0
+        if found:
+            yield often(found)
+
+    def often(found: list[np.ndarray]) -> pa.RecordBatch:
+        every = np.concatenate(found)
+        every.sort()
+        starts = np.flatnonzero(np.concatenate(([True], every[1:] != every[:-1])))
+        counts = np.diff(starts, append=len(every))
+        keep = counts >= REPORTED
+        lists = [pa.array([x.astype(np.int64)], pa.list_(pa.int64())) for x in (every[starts[keep]].view(np.int64), counts[keep])]
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), *lists], names)
 
     return documents.select("doc_id", "text").mapInArrow(
         profile, "doc_id long, size long, set_id long, bits binary, words array<long>, counts array<long>")
@@ -125,6 +140,11 @@ def common_words(profiled: DataFrame, n_documents: int) -> np.ndarray:
     return np.sort(rows["word"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
+def member(words: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which words are among the ``ordered`` ones."""
+    return ordered[np.minimum(np.searchsorted(ordered, words), len(ordered) - 1)] == words if len(ordered) else np.zeros(len(words), dtype=bool)
+
+
 def shared_words(documents: DataFrame, common: np.ndarray, n_groups: int) -> DataFrame:
     """Groups of sets that share a sketch word: ``group_id``, ``set_id``, ``size``, ``score``, ``rare``.
 
@@ -142,7 +162,7 @@ def shared_words(documents: DataFrame, common: np.ndarray, n_groups: int) -> Dat
                 done.add(own)
                 for band in bands(len(shingles)):
                     found = sketch(shingles, band)
-                    often = np.isin(found, common)
+                    often = member(found, common)
                     order = np.lexsort((found, often))[:len(shingles) // 3 + 1]
                     words.append(found[order])
                     owners.append(np.full(len(order), own, dtype=np.int64))
@@ -173,6 +193,7 @@ def shared_words(documents: DataFrame, common: np.ndarray, n_groups: int) -> Dat
         starts = np.flatnonzero(np.concatenate(([True], words[1:] != words[:-1])))
         count = np.diff(starts, append=len(words))
         members = np.add.reduceat(mix(owners.view(np.uint64)), starts) + count.astype(np.uint64)
+        members = np.where(scores[starts] >= 0, words[starts], members)
         first = np.zeros(len(starts), dtype=bool)
         first[np.unique(members, return_index=True)[1]] = True
         keep = np.repeat(first & (count > 1), count) & (scores < 0) | (scores >= 0)
@@ -249,9 +270,9 @@ def similar_components(documents: DataFrame) -> DataFrame:
     classes = cut_lineage(own.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("of"), F.first("size").alias("size"), F.first("bits").alias("bits")), "shingle-classes")
 
-    # Sets that share no rare word differ in all their rare words.
+    # Sets that share no rare word differ in every part with a rare word of either.
     close = F.expr(f"100 * least(size, size_b) >= {SIMILARITY} * greatest(size, size_b) and "
-                   f"{100 + SIMILARITY} * (rare + rare_b) <= {100 - SIMILARITY} * (size + size_b)")
+                   f"{100 + SIMILARITY} * greatest(rare, rare_b) <= {100 - SIMILARITY} * (size + size_b)")
     pair = [F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")]
     centres = groups.groupBy("group_id").agg(F.max(F.struct("score", "set_id", "size", "rare")).alias("c")).select(
         "group_id", F.col("c.set_id").alias("b"), F.col("c.size").alias("size_b"), F.col("c.rare").alias("rare_b"))
