@@ -1,14 +1,36 @@
-"""Cleans a document table for training, in stages that each write a table."""
+"""Turns a table of documents into token ids for training, in stages that each write a table.
+
+Every stage is ``stage(spark, docs, sf_dir) -> DataFrame`` and works on all rows that the stage
+before it kept. All but the last return the columns of ``documents``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from deflator.llm import byte_pairs, mixing
+from deflator.llm import byte_pairs, mixing, repeated_passages, shingle_links, toxicity
 from deflator.storage import cut_lineage
 
 
-def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops toxic documents; the grammar is fitted to the labelled ones."""
+    grammar = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return toxicity.without_toxic(docs, grammar)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps one document, the one with the smallest id, of each group of similar ones."""
+    groups = shingle_links.similar_components(docs).where("doc_id != component_id")
+    return docs.join(groups.select(F.col("doc_id").alias("copy")), F.col("doc_id") == F.col("copy"), "left_anti")
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cuts passages of 50 words or more that an earlier document has."""
+    return repeated_passages.without_repeats(docs)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or drops documents so that the sources reach their target weights."""
     return mixing.mixed_documents(docs)
 
@@ -18,12 +40,18 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return byte_pairs.encode_texts(docs)
 
 
-STAGES = [("mix", mix), ("encode", encode)]
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", cut_repeated_passages),
+    ("source mix", mix_sources),
+    ("token ids", encode),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to the documents table, one after the other."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = cut_lineage(stage(spark, docs, sf_dir), f"corpus-{name}")
+        docs = cut_lineage(stage(spark, docs, sf_dir), "corpus-" + name.replace(" ", "-"))
     return docs

@@ -10,6 +10,7 @@ from deflator.llm import (
     mixing,
     nearest,
     page_text,
+    perplexity,
     repeated_passages,
     shingle_links,
     toxicity,
@@ -72,3 +73,10 @@ def link_near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of near duplicates and component of every embedding."""
     return vector_copies.near_copies(_table(spark, tables_dir, "embeddings").select(
         F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector")))
+
+
+def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of the documents labelled good, and whether it
+    is low enough to keep the document."""
+    trusted = _table(spark, tables_dir, "labels").where("quality = 1")
+    return perplexity.judge(_table(spark, tables_dir, "documents"), trusted)

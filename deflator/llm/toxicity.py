@@ -249,3 +249,16 @@ def toxicity(documents: DataFrame, grammar: Grammar, *columns: str) -> DataFrame
     chosen = documents.select("text", *columns)
     kinds = ", ".join(f"`{name}` {kind}" for name, kind in chosen.drop("text").dtypes)
     return chosen.mapInArrow(score, f"{kinds}, score double")
+
+
+def without_toxic(documents: DataFrame, grammar: Grammar) -> DataFrame:
+    """``documents`` without those whose score is :data:`TOXIC` or more; all columns stay."""
+    stems, at = grammar.stems, documents.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = ClauseReader(stems)
+        for batch in batches:
+            yield batch.filter(pa.array([grammar.score(reader.matches(text or "")) < TOXIC
+                                         for text in batch.column(at).to_pylist()], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
