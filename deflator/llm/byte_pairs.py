@@ -172,14 +172,25 @@ class BytePairCodec:
         """The bytes that token ids stand for."""
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def digests(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
-        """Per text: number of ids, SHA-256 of the ids as text, SHA-256 of the decoded bytes."""
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Token ids of each text; matches that were met before are looked up."""
         split = [self.split.findall(text) for text in texts]
+        self.learn(split)
+        for pieces in split:
+            yield np.fromstring(" ".join([self.known[piece][0] for piece in pieces]), dtype=np.int32, sep=" ")
+
+    def learn(self, split: list[list[str]]) -> None:
+        """Encodes the matches of some texts that are not known yet."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = list({piece for pieces in split for piece in pieces} - self.known.keys())
         self.known.update((piece, (" ".join(map(str, ids)), self.decode(ids)))
                           for piece, ids in zip(new, self.encode_pieces(new)))
+
+    def digests(self, texts: list[str]) -> Iterator[tuple[int, str, str]]:
+        """Per text: number of ids, SHA-256 of the ids as text, SHA-256 of the decoded bytes."""
+        split = [self.split.findall(text) for text in texts]
+        self.learn(split)
         for pieces in split:
             coded = list(map(self.known.__getitem__, pieces))
             ids = " ".join([x[0] for x in coded])
@@ -231,8 +242,11 @@ def encode_texts(documents: DataFrame, rank_path: str | None = None) -> DataFram
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(ranks)
         for batch in batches:
-            ids = pa.array([own.encode(text or "") for text in batch.column(1).to_pylist()], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
+            first = 0
+            for run in chunks([text or "" for text in batch.column(1).to_pylist()]):
+                ids = pa.array(list(own.encode_all(run)), pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(run)), ids], ["doc_id", "ids"])
+                first += len(run)
 
     return documents.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from deflator.llm import (
     byte_pairs,
     mixing,
+    near_passages,
     nearest,
     page_text,
     perplexity,
@@ -80,3 +81,8 @@ def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     is low enough to keep the document."""
     trusted = _table(spark, tables_dir, "labels").where("quality = 1")
     return perplexity.judge(_table(spark, tables_dir, "documents"), trusted)
+
+
+def find_near_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of near-duplicate passages of different documents, or of one document."""
+    return near_passages.near_passages(_table(spark, tables_dir, "documents"))

@@ -44,6 +44,8 @@ COMMON = 1 / 8192
 COUNTED_WORDS, REPORTED = 4_000_000, 3
 #: Least bits of a short sketch; larger sets have as many as shingles, up to a power of two.
 BITS = 1024
+#: 64-bit numbers to which a short sketch is folded for the comparison within groups.
+FOLD = 4
 #: Sketch words brought together in one task, and packed at once.
 GROUP_WORDS = 1_000_000
 PACKED_WORDS = 500_000
@@ -95,23 +97,24 @@ def profiles(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``size``, ``set_id`` and sketch ``bits`` of each document's shingle set. Rows with ``words``
     instead carry sketch words that several documents of one task have, with their ``counts``."""
 
-    names = ["doc_id", "size", "set_id", "bits", "words", "counts"]
+    names = ["doc_id", "size", "set_id", "bits", "fold", "words", "counts"]
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
         for batch in in_pieces(batches):
-            sizes, ids, bits = [], [], []
+            sizes, ids, bits, folds = [], [], [], []
             for shingles in shingle_sets(batch.column(1)):
                 sizes.append(len(shingles))
                 ids.append(set_id(shingles) if len(shingles) else None)
                 bits.append(sketch_bits(shingles) if len(shingles) else None)
+                folds.append(np.bitwise_xor.reduce(np.frombuffer(bits[-1], np.int64).reshape(-1, FOLD)) if len(shingles) else None)
                 if len(shingles):
                     found += [sketch(shingles, band) for band in bands(len(shingles))]
                     held += len(shingles)
             none = pa.nulls(len(sizes), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(bits, pa.binary()),
-                none, none], names)
+                pa.array(folds, pa.list_(pa.int64())), none, none], names)
             if held > COUNTED_WORDS:
                 yield often(found)
                 found, held = [], 0
@@ -126,10 +129,10 @@ def profiles(documents: DataFrame) -> DataFrame:
         keep = counts >= REPORTED
         lists = [pa.array([x.astype(np.int64)], pa.list_(pa.int64())) for x in (every[starts[keep]].view(np.int64), counts[keep])]
         return pa.RecordBatch.from_arrays(
-            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), *lists], names)
+            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.list_(pa.int64())), *lists], names)
 
     return documents.select("doc_id", "text").mapInArrow(
-        profile, "doc_id long, size long, set_id long, bits binary, words array<long>, counts array<long>")
+        profile, "doc_id long, size long, set_id long, bits binary, fold array<long>, words array<long>, counts array<long>")
 
 
 def common_words(profiled: DataFrame, n_documents: int) -> np.ndarray:
@@ -268,7 +271,8 @@ def similar_components(documents: DataFrame) -> DataFrame:
     common = common_words(profiled, n_documents)
     groups = cut_lineage(shared_words(documents, common, n_shingles // 2 // GROUP_WORDS + 8), "shingle-groups")
     classes = cut_lineage(own.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("of"), F.first("size").alias("size"), F.first("bits").alias("bits")), "shingle-classes")
+        F.min("doc_id").alias("of"), F.first("size").alias("size"), F.first("bits").alias("bits"),
+        F.first("fold").alias("fold")), "shingle-classes")
 
     # Sets that share no rare word differ in every part with a rare word of either.
     close = F.expr(f"100 * least(size, size_b) >= {SIMILARITY} * greatest(size, size_b) and "
@@ -282,13 +286,15 @@ def similar_components(documents: DataFrame) -> DataFrame:
     reached = connected_components(links, "shingle-components")
 
     member = (groups.join(reached.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")))
+              .withColumn("component", F.coalesce("component", "set_id")).join(classes.select("set_id", "fold"), "set_id"))
     hub = centres.join(reached.withColumnRenamed("node", "b"), "b", "left").select(
         "group_id", F.coalesce("component", "b").alias("hub"))
     apart = member.join(hub, "group_id").where("component != hub").select(
         "group_id", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("rare").alias("rare_b"),
-        F.col("component").alias("other"))
-    rest = member.join(apart, "group_id").where("component != other").where(close).select(*pair).distinct()
+        F.col("component").alias("other"), F.col("fold").alias("fold_b"))
+    differ = " + ".join(f"bit_count(fold[{i}] ^ fold_b[{i}])" for i in range(FOLD))
+    alike = F.expr(f"{100 + SIMILARITY} * ({differ}) <= {100 - SIMILARITY} * (size + size_b)")
+    rest = member.join(apart, "group_id").where("component != other").where(close & alike).select(*pair).distinct()
     untried = cut_lineage(possible(rest, classes).join(tried, ["a", "b"], "left_anti"), "shingle-pairs")
     joined = connected_components(links.union(linked(untried, classes, documents)), "shingle-components")
 
