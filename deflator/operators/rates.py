@@ -16,28 +16,24 @@ from deflator.functions.text import day_first_is_valid, parse_day_first, rate_va
 
 RECORD_SCHEMA = "struct<data:string,valor:string>"
 
-# A text-typed ``valor`` field in an element as Spark re-serialises it.
-_VALOR_IS_TEXT = r'"valor"\s*:\s*"'
-
-
 def unique_fetches(fetches: DataFrame) -> DataFrame:
     """One row per ``fetch_id``; repeated deliveries are identical copies."""
     return fetches.dropDuplicates(["fetch_id"])
 
 
 def _body_elements() -> Column:
-    # Raw JSON text of each element of a status-200 body that is a JSON array; NULL otherwise.
-    # A body must start with ``[`` and end with ``]``, because the JSON reader would also
-    # accept a single object as an array of one.
-    body = F.trim(F.col("body"))
-    is_array_text = (F.col("status") == 200) & body.startswith("[") & body.endswith("]")
-    return F.when(is_array_text, F.from_json("body", "array<string>"))
+    # Raw JSON text of each element of a status-200 body that is one JSON array; NULL otherwise.
+    # Put before another element, a body that holds anything more or less than one value shows.
+    around = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')), "array<string>")
+    is_array = (F.size(around) == 2) & (around[1] == "end") & around[0].startswith("[")
+    return F.when((F.col("status") == 200) & is_array, F.from_json(around[0], "array<string>"))
 
 
 def _element_is_record(element: Column, data: Column, valor: Column) -> Column:
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(element), "$.valor", "variant"))
     return (
         element.startswith("{")
-        & element.rlike(_VALOR_IS_TEXT)
+        & (kind == "STRING")
         & day_first_is_valid(data)
         & rate_value_is_valid(valor)
     )
@@ -63,7 +59,7 @@ def checked_elements(fetches: DataFrame) -> DataFrame:
         "fetch_id", "run_id", "rate_code", "received_at", "status", "is_array",
         F.col("pos").cast("int").alias("pos"), "element",
         rec["data"].alias("data"), rec["valor"].alias("valor"))
-    element_ok = F.col("element").isNull() | F.coalesce(
+    element_ok = F.col("pos").isNull() | F.coalesce(
         _element_is_record(F.col("element"), F.col("data"), F.col("valor")), F.lit(False))
     whole_fetch = Window.partitionBy("fetch_id")
     usable = F.col("is_array") & F.min(element_ok).over(whole_fetch)

@@ -1,8 +1,7 @@
 """Restating cleaned workbook prices in anchor-month money and comparing with history.
 
-Plan shape: the series catalog and the current rate table are joined by broadcast (both are
-bounded by the number of series codes and months, and their size is checked), so the large
-workbook-row table is shuffled once on ``workbook_id`` for all ordered steps. Only the
+Plan shape: Spark broadcasts the series catalog and the current rate table while they are small in
+bytes, and else splits the hot series of a shuffled join; the large workbook-row table is shuffled once on ``workbook_id`` for all ordered steps. Only the
 comparison with stored history, keyed by (series, month), needs a second exchange; adaptive
 execution splits skewed partitions of that join.
 """
@@ -15,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deflator.functions.money import change_ratio, month_index, restate_additive, round_cents
-from deflator.joins import broadcast_if_small
 from deflator.operators.inflation import monthly_factors
 from deflator.operators.sheet import clean_sheet, so_far, whole_workbook, with_months
 
@@ -24,13 +22,13 @@ DEFAULT_ANCHOR = dt.date(2025, 3, 1)
 
 def with_rate_codes(rows: DataFrame, series: DataFrame) -> DataFrame:
     """Add each row's inflation ``rate_code`` from the series catalog (NULL if absent)."""
-    codes = broadcast_if_small(series.select("series_id", "rate_code"))
+    codes = series.select("series_id", "rate_code")
     return rows.join(codes, "series_id", "left")
 
 
 def attach_rates(rows: DataFrame, latest: DataFrame) -> DataFrame:
     """Add ``rate``: the current rate of the row's code for exactly its month."""
-    rates = broadcast_if_small(latest.select("rate_code", "period", "rate"))
+    rates = latest.select("rate_code", "period", "rate")
     return rows.join(rates, ["rate_code", "period"], "left")
 
 
@@ -177,8 +175,7 @@ def with_compound(rows: DataFrame, latest: DataFrame, anchor: dt.date = DEFAULT_
     The factor table has one row per rate code and calendar month, so it is broadcast after
     a size check.
     """
-    factors = broadcast_if_small(
-        anchor_factors(latest, anchor).select("rate_code", "period", "from_anchor", "to_anchor"))
+    factors = anchor_factors(latest, anchor).select("rate_code", "period", "from_anchor", "to_anchor")
     df = rows.join(factors, ["rate_code", "period"], "left")
     a = F.lit(anchor)
     real = (F.when(F.col("rate_code").isNull(), F.lit(None).cast("double"))

@@ -35,6 +35,19 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "deflator", *parts])
 
 
+def lasting_dir(spark: SparkSession, *parts: str) -> str:
+    """Like :func:`work_dir`, but the same in every session with the same ``spark.checkpoint.dir``;
+    Spark gives each session its own folder under that setting."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return "/".join([root.rstrip("/"), "deflator", *parts])
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a folder on the file system that holds it."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under :func:`work_dir`, one per call."""
     return work_dir(spark, *parts, uuid.uuid4().hex)
