@@ -206,7 +206,9 @@ def shared_words(documents: DataFrame, common: np.ndarray, n_groups: int) -> Dat
 
     parts = documents.select("text").mapInArrow(
         emit, "part int, words binary, owners binary, sizes binary, scores binary, rares binary")
-    return parts.groupBy("part").applyInArrow(gather, "group_id long, set_id long, size int, score int, rare int")
+    # Near copies share words in every part: the same group comes from many of them.
+    return parts.groupBy("part").applyInArrow(
+        gather, "group_id long, set_id long, size int, score int, rare int").dropDuplicates(["group_id", "set_id"])
 
 
 def possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
