@@ -45,7 +45,7 @@ COUNTED_WORDS, REPORTED = 4_000_000, 3
 #: Least bits of a short sketch; larger sets have as many as shingles, up to a power of two.
 BITS = 1024
 #: 64-bit numbers to which a short sketch is folded for the comparison within groups.
-FOLD = 4
+FOLD = 16
 #: Sketch words brought together in one task, and packed at once.
 GROUP_WORDS = 1_000_000
 PACKED_WORDS = 500_000
