@@ -196,13 +196,14 @@ def restatement_method_gap(rows: DataFrame, series: DataFrame, latest: DataFrame
                            anchor: dt.date = DEFAULT_ANCHOR) -> DataFrame:
     """Per series, the relative gap between the additive restatement (the published one) and
     the compounded one over the same workbook rows: rows compared, mean and largest
-    ``|additive - compounded| / compounded``.
+    ``|additive - compounded| / compounded``, both before rounding to cents.
 
     Both restatements come from one pass over the sheet order; the per-series summary is a
     plain aggregate, combined partially before its shuffle.
     """
     df = with_compound(restate(rows, series, latest, anchor), latest, anchor)
-    gap = F.abs(F.try_divide(F.col("real_price") - F.col("real_price_compound"), F.col("real_price_compound")))
+    additive = restate_additive("price", "cum_rate", "anchor_cum_rate")
+    gap = F.abs(F.try_divide(additive - F.col("real_price_compound"), F.col("real_price_compound")))
     return df.select("series_id", gap.alias("gap")).where(F.col("gap").isNotNull()).groupBy("series_id").agg(
         F.count(F.lit(1)).alias("rows_compared"),
         F.avg("gap").alias("mean_abs_gap"),

@@ -460,7 +460,8 @@ SELECT workbook_id, row_idx, period, price, real_price_compound FROM compounded"
 RESTATEMENT_METHOD_GAP_SQL = _with(SHEET_CTES, RATE_CTES, RESTATE_CTES, _FACTORS, COMPOUND_CTES) + """
 , gaps AS (
   SELECT r.series_id,
-         abs((r.real_price - c.real_price_compound) / NULLIF(c.real_price_compound, 0)) AS gap
+         abs((r.price + r.price * ((r.anchor_cum_rate - r.cum_rate) / 100.0) - c.real_price_compound)
+             / NULLIF(c.real_price_compound, 0)) AS gap
   FROM restated r JOIN compounded c USING (workbook_id, row_idx)
 )
 SELECT series_id, CAST(count(*) AS BIGINT) AS rows_compared, avg(gap) AS mean_abs_gap, max(gap) AS max_abs_gap
