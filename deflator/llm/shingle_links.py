@@ -44,8 +44,9 @@ COMMON = 1 / 8192
 COUNTED_WORDS, REPORTED = 4_000_000, 3
 #: Least bits of a short sketch; larger sets have as many as shingles, up to a power of two.
 BITS = 1024
-#: 64-bit numbers to which a short sketch is folded for the comparison within groups.
-FOLD = 16
+#: Mean number of sets in a block of a large group, and pairs of sets compared at once.
+BLOCK = 64
+COMPARED_PAIRS = 500_000
 #: Sketch words brought together in one task, and packed at once.
 GROUP_WORDS = 1_000_000
 PACKED_WORDS = 500_000
@@ -97,24 +98,23 @@ def profiles(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``size``, ``set_id`` and sketch ``bits`` of each document's shingle set. Rows with ``words``
     instead carry sketch words that several documents of one task have, with their ``counts``."""
 
-    names = ["doc_id", "size", "set_id", "bits", "fold", "words", "counts"]
+    names = ["doc_id", "size", "set_id", "bits", "words", "counts"]
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
         for batch in in_pieces(batches):
-            sizes, ids, bits, folds = [], [], [], []
+            sizes, ids, bits = [], [], []
             for shingles in shingle_sets(batch.column(1)):
                 sizes.append(len(shingles))
                 ids.append(set_id(shingles) if len(shingles) else None)
                 bits.append(sketch_bits(shingles) if len(shingles) else None)
-                folds.append(np.bitwise_xor.reduce(np.frombuffer(bits[-1], np.int64).reshape(-1, FOLD)) if len(shingles) else None)
                 if len(shingles):
                     found += [sketch(shingles, band) for band in bands(len(shingles))]
                     held += len(shingles)
             none = pa.nulls(len(sizes), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), pa.array(bits, pa.binary()),
-                pa.array(folds, pa.list_(pa.int64())), none, none], names)
+                none, none], names)
             if held > COUNTED_WORDS:
                 yield often(found)
                 found, held = [], 0
@@ -129,10 +129,10 @@ def profiles(documents: DataFrame) -> DataFrame:
         keep = counts >= REPORTED
         lists = [pa.array([x.astype(np.int64)], pa.list_(pa.int64())) for x in (every[starts[keep]].view(np.int64), counts[keep])]
         return pa.RecordBatch.from_arrays(
-            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.list_(pa.int64())), *lists], names)
+            [pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), *lists], names)
 
     return documents.select("doc_id", "text").mapInArrow(
-        profile, "doc_id long, size long, set_id long, bits binary, fold array<long>, words array<long>, counts array<long>")
+        profile, "doc_id long, size long, set_id long, bits binary, words array<long>, counts array<long>")
 
 
 def common_words(profiled: DataFrame, n_documents: int) -> np.ndarray:
@@ -211,6 +211,14 @@ def shared_words(documents: DataFrame, common: np.ndarray, n_groups: int) -> Dat
         gather, "group_id long, set_id long, size int, score int, rare int").dropDuplicates(["group_id", "set_id"])
 
 
+def differing(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Bits in which the short sketches in the rows of two matrices differ."""
+    # Parts of a longer sketch fold onto those of a shorter one.
+    width = min(x.shape[1], y.shape[1])
+    x, y = (np.bitwise_xor.reduce(v.reshape(len(v), -1, width), axis=1) for v in (x, y))
+    return np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+
+
 def possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of set ids that their short sketches do not rule out."""
 
@@ -222,10 +230,7 @@ def possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
                 rows = (lengths[0] == long) & (lengths[1] == short)
                 x, y = (np.frombuffer(b"".join(batch.column(i).filter(pa.array(rows)).to_pylist()), np.uint64)
                         for i in (3, 4))
-                # Parts of a longer sketch fold onto those of a shorter one.
-                width = min(long, short) // 8
-                x, y = (np.bitwise_xor.reduce(v.reshape(rows.sum(), -1, width), axis=1) for v in (x, y))
-                differ[rows] = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+                differ[rows] = differing(x.reshape(-1, long // 8), y.reshape(-1, short // 8))
             # A similarity of s leaves (1 - s) / (1 + s) of both sizes to the symmetric difference.
             keep = (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * batch.column(2).to_numpy()
             yield batch.select([0, 1]).filter(pa.array(keep))
@@ -236,6 +241,60 @@ def possible(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return both.mapInArrow(compare, "a long, b long")
 
 
+def possible_in_groups(members: DataFrame) -> DataFrame:
+    """The pairs ``a``, ``b`` of sets of one group but of different components that their sizes and
+    sketches do not rule out.
+
+    ``members`` has ``group_id``, ``blocks``, ``set_id``, ``size``, ``rare``, ``component``, ``bits`` and
+    ``apart``, whether the set is outside the component of the group's centre. Sets are dealt out
+    to a group's ``blocks``, and two blocks at a time are compared.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = batch.column(0), batch.column(1)
+            fields = [pa.concat_arrays(both) for both in zip(left.flatten().flatten(), right.flatten().flatten())]
+            ids, sizes, rare, component = (x.to_numpy() for x in fields[:4])
+            bits, width = fields[4], pc.binary_length(fields[4]).to_numpy() // 8
+            data = np.frombuffer(bits.buffers()[2], np.uint64)
+            at = np.cumsum(width) - width
+            n_left, n_right = (pc.fill_null(pc.list_value_length(x), 0).to_numpy().astype(np.int64) for x in (left, right))
+            alone = right.is_null().to_numpy(zero_copy_only=False)
+            i0 = np.cumsum(n_left) - n_left
+            j0 = np.where(alone, i0, n_left.sum() + np.cumsum(n_right) - n_right)
+            n_right = np.where(alone, n_left, n_right)
+            run = np.cumsum(n_left * n_right) // COMPARED_PAIRS
+            for rows in np.split(np.arange(len(run)), np.flatnonzero(np.diff(run)) + 1):
+                count = n_left[rows] * n_right[rows]
+                row = np.repeat(rows, count)
+                k = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
+                i, j = i0[row] + k // n_right[row], j0[row] + k % n_right[row]
+                total = sizes[i] + sizes[j]
+                keep = ((component[i] != component[j]) & (~alone[row] | (i < j))
+                        & (100 * np.minimum(sizes[i], sizes[j]) >= SIMILARITY * np.maximum(sizes[i], sizes[j]))
+                        # Sets that share no rare word differ in every part with a rare word of either.
+                        & ((100 + SIMILARITY) * np.maximum(rare[i], rare[j]) <= (100 - SIMILARITY) * total))
+                i, j = i[keep], j[keep]
+                for wide, narrow in set(zip(width[i].tolist(), width[j].tolist())):
+                    same = np.flatnonzero((width[i] == wide) & (width[j] == narrow))
+                    for some in np.array_split(same, len(same) * max(wide, narrow) // (8 * COMPARED_PAIRS) + 1):
+                        x, y = i[some], j[some]
+                        differ = differing(data[at[x][:, None] + np.arange(wide)], data[at[y][:, None] + np.arange(narrow)])
+                        near = (100 + SIMILARITY) * differ <= (100 - SIMILARITY) * (sizes[x] + sizes[y])
+                        x, y = ids[x[near]], ids[y[near]]
+                        yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
+
+    blocks = members.groupBy("group_id", "blocks", F.expr("pmod(xxhash64(set_id), blocks)").alias("block")).agg(
+        F.max("apart").alias("apart"),
+        F.collect_list(F.struct("set_id", F.col("size").cast("long"), F.col("rare").cast("long"), "component", "bits")).alias("sets"))
+    single = blocks.where("blocks = 1 and apart").select("sets", F.expr("if(blocks = 1, null, sets)").alias("others"))
+    several = blocks.where("blocks > 1")
+    others = several.select("group_id", F.col("block").alias("block_b"), F.col("apart").alias("apart_b"), F.col("sets").alias("sets_b"))
+    crossed = several.join(others, "group_id").where("block <= block_b and (apart or apart_b)").select(
+        "sets", F.expr("if(block = block_b, null, sets_b)").alias("others"))
+    return single.union(crossed).mapInArrow(compare, "a long, b long").distinct()
+
+
 def linked(pairs: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs ``a``, ``b`` of set ids whose whole sets are similar enough."""
 
@@ -273,31 +332,26 @@ def similar_components(documents: DataFrame) -> DataFrame:
     common = common_words(profiled, n_documents)
     groups = cut_lineage(shared_words(documents, common, n_shingles // 2 // GROUP_WORDS + 8), "shingle-groups")
     classes = cut_lineage(own.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("of"), F.first("size").alias("size"), F.first("bits").alias("bits"),
-        F.first("fold").alias("fold")), "shingle-classes")
+        F.min("doc_id").alias("of"), F.first("size").alias("size"), F.first("bits").alias("bits")), "shingle-classes")
 
     # Sets that share no rare word differ in every part with a rare word of either.
     close = F.expr(f"100 * least(size, size_b) >= {SIMILARITY} * greatest(size, size_b) and "
                    f"{100 + SIMILARITY} * greatest(rare, rare_b) <= {100 - SIMILARITY} * (size + size_b)")
     pair = [F.least("set_id", "b").alias("a"), F.greatest("set_id", "b").alias("b")]
-    centres = groups.groupBy("group_id").agg(F.max(F.struct("score", "set_id", "size", "rare")).alias("c")).select(
-        "group_id", F.col("c.set_id").alias("b"), F.col("c.size").alias("size_b"), F.col("c.rare").alias("rare_b"))
+    centres = groups.groupBy("group_id").agg(
+        F.max(F.struct("score", "set_id", "size", "rare")).alias("c"), F.ceil(F.count("*") / BLOCK).alias("blocks")).select(
+        "group_id", "blocks", F.col("c.set_id").alias("b"), F.col("c.size").alias("size_b"), F.col("c.rare").alias("rare_b"))
     first = groups.join(centres, "group_id").where("set_id != b").where(close).select(*pair).distinct()
     tried = cut_lineage(possible(first, classes), "shingle-pairs")
     links = linked(tried, classes, documents)
     reached = connected_components(links, "shingle-components")
 
-    member = (groups.join(reached.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .withColumn("component", F.coalesce("component", "set_id")).join(classes.select("set_id", "fold"), "set_id"))
-    hub = centres.join(reached.withColumnRenamed("node", "b"), "b", "left").select(
-        "group_id", F.coalesce("component", "b").alias("hub"))
-    apart = member.join(hub, "group_id").where("component != hub").select(
-        "group_id", F.col("set_id").alias("b"), F.col("size").alias("size_b"), F.col("rare").alias("rare_b"),
-        F.col("component").alias("other"), F.col("fold").alias("fold_b"))
-    differ = " + ".join(f"bit_count(fold[{i}] ^ fold_b[{i}])" for i in range(FOLD))
-    alike = F.expr(f"{100 + SIMILARITY} * ({differ}) <= {100 - SIMILARITY} * (size + size_b)")
-    rest = member.join(apart, "group_id").where("component != other").where(close & alike).select(*pair).distinct()
-    untried = cut_lineage(possible(rest, classes).join(tried, ["a", "b"], "left_anti"), "shingle-pairs")
+    hubs = centres.join(reached.withColumnRenamed("node", "b"), "b", "left").select(
+        "group_id", "blocks", F.coalesce("component", "b").alias("hub"))
+    members = (groups.join(reached.withColumnRenamed("node", "set_id"), "set_id", "left").join(hubs, "group_id")
+               .withColumn("component", F.coalesce("component", "set_id")).withColumn("apart", F.expr("component != hub"))
+               .join(classes.select("set_id", "bits"), "set_id"))
+    untried = cut_lineage(possible_in_groups(members).join(tried, ["a", "b"], "left_anti"), "shingle-pairs")
     joined = connected_components(links.union(linked(untried, classes, documents)), "shingle-components")
 
     placed = own.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").select(
