@@ -247,7 +247,7 @@ def possible_in_groups(members: DataFrame) -> DataFrame:
 
     ``members`` has ``group_id``, ``blocks``, ``set_id``, ``size``, ``rare``, ``component``, ``bits`` and
     ``apart``, whether the set is outside the component of the group's centre. Sets are dealt out
-    to a group's ``blocks``, and two blocks at a time are compared.
+    to a group's ``blocks``, and the sets of a block are compared with the sets apart in each block.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,11 +258,8 @@ def possible_in_groups(members: DataFrame) -> DataFrame:
             bits, width = fields[4], pc.binary_length(fields[4]).to_numpy() // 8
             data = np.frombuffer(bits.buffers()[2], np.uint64)
             at = np.cumsum(width) - width
-            n_left, n_right = (pc.fill_null(pc.list_value_length(x), 0).to_numpy().astype(np.int64) for x in (left, right))
-            alone = right.is_null().to_numpy(zero_copy_only=False)
-            i0 = np.cumsum(n_left) - n_left
-            j0 = np.where(alone, i0, n_left.sum() + np.cumsum(n_right) - n_right)
-            n_right = np.where(alone, n_left, n_right)
+            n_left, n_right = (pc.list_value_length(x).to_numpy().astype(np.int64) for x in (left, right))
+            i0, j0 = np.cumsum(n_left) - n_left, n_left.sum() + np.cumsum(n_right) - n_right
             run = np.cumsum(n_left * n_right) // COMPARED_PAIRS
             for rows in np.split(np.arange(len(run)), np.flatnonzero(np.diff(run)) + 1):
                 count = n_left[rows] * n_right[rows]
@@ -270,7 +267,7 @@ def possible_in_groups(members: DataFrame) -> DataFrame:
                 k = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
                 i, j = i0[row] + k // n_right[row], j0[row] + k % n_right[row]
                 total = sizes[i] + sizes[j]
-                keep = ((component[i] != component[j]) & (~alone[row] | (i < j))
+                keep = ((component[i] != component[j])
                         & (100 * np.minimum(sizes[i], sizes[j]) >= SIMILARITY * np.maximum(sizes[i], sizes[j]))
                         # Sets that share no rare word differ in every part with a rare word of either.
                         & ((100 + SIMILARITY) * np.maximum(rare[i], rare[j]) <= (100 - SIMILARITY) * total))
@@ -285,13 +282,12 @@ def possible_in_groups(members: DataFrame) -> DataFrame:
                         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
 
     blocks = members.groupBy("group_id", "blocks", F.expr("pmod(xxhash64(set_id), blocks)").alias("block")).agg(
-        F.max("apart").alias("apart"),
-        F.collect_list(F.struct("set_id", F.col("size").cast("long"), F.col("rare").cast("long"), "component", "bits")).alias("sets"))
-    single = blocks.where("blocks = 1 and apart").select("sets", F.expr("if(blocks = 1, null, sets)").alias("others"))
+        F.max("apart").alias("apart"), F.collect_list(F.struct(
+            "set_id", F.col("size").cast("long"), F.col("rare").cast("long"), "component", "bits", "apart")).alias("sets"))
+    others = F.expr("filter(sets, x -> x.apart)").alias("others")
+    single = blocks.where("blocks = 1 and apart").select("sets", others)
     several = blocks.where("blocks > 1")
-    others = several.select("group_id", F.col("block").alias("block_b"), F.col("apart").alias("apart_b"), F.col("sets").alias("sets_b"))
-    crossed = several.join(others, "group_id").where("block <= block_b and (apart or apart_b)").select(
-        "sets", F.expr("if(block = block_b, null, sets_b)").alias("others"))
+    crossed = several.select("group_id", "sets").join(several.where("apart").select("group_id", others), "group_id").select("sets", "others")
     return single.union(crossed).mapInArrow(compare, "a long, b long").distinct()
 
 
