@@ -11,6 +11,7 @@ shared head are sorted, and runs that recur are matches.
 The first occurrence of a run, by document id and position, is kept; every later one is a copy.
 Copies that overlap or touch form one passage. Passages may recur within one document. White
 space and the case of A-Z do not matter. Missing, empty and shorter texts have no passages.
+Rows with the same id and text are one document, not copies of each other.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deflator.llm.mixing import WORD
 from deflator.llm.words import chunked, mix, run_hashes, word_hashes
 from deflator.storage import cut_lineage
 
@@ -71,6 +73,9 @@ def sorted_runs(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     hashes, docs, places = join("hashes", np.uint64), join("docs", np.int64), join("places", np.int32)
     order = np.lexsort((places, docs, hashes))
     hashes, docs, places = hashes[order], docs[order], places[order]
+    # A row that the table has twice gives every suffix twice, at the same position.
+    once = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (docs[1:] != docs[:-1]) | (places[1:] != places[:-1])))[:len(hashes)]
+    hashes, docs, places = hashes[once], docs[once], places[once]
     return hashes, docs, places, np.concatenate(([True], hashes[1:] != hashes[:-1]))[:len(hashes)]
 
 
@@ -183,10 +188,22 @@ def join_spans(spans: DataFrame) -> DataFrame:
     return joined.select(*[c for c in spans.columns if c != "spans"], "span.start", "span.end")
 
 
+def repeated_rows_once(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row for each id and text of passage length; shorter texts stay as they are."""
+    again = (documents.groupBy("doc_id", F.xxhash64("text").alias("hash")).count().where("count > 1")
+             .select(F.col("doc_id").alias("of")).distinct())
+    same = F.col("doc_id") == F.col("of")
+    repeated = documents.join(again, same, "left_semi")
+    long = F.coalesce(F.regexp_count("text", F.lit(WORD)) >= PASSAGE, F.lit(False))
+    return (documents.join(again, same, "left_anti").unionByName(repeated.where(~long))
+            .unionByName(repeated.where(long).dropDuplicates(["doc_id", "text"])))
+
+
 def without_repeats(documents: DataFrame) -> DataFrame:
     """``documents`` with every copied passage cut out of its text; the first occurrence stays.
 
-    A document left without words is dropped, unless it had none before. ``n_chars``, if there
+    A document left without words is dropped, unless it had none before. Of a row that occurs
+    more than once, one stays if its text has the length of a passage. ``n_chars``, if there
     is such a column, follows the text.
     """
     spans = repeated_passages(documents).groupBy(F.col("doc_id").alias("of")).agg(
@@ -208,7 +225,7 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     changed = (documents.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("of")).select("doc_id", "text", "cuts")
                .mapInArrow(cut, "of long, clean string"))
-    texts = documents.join(changed.dropDuplicates(["of"]), F.col("doc_id") == F.col("of"), "left").where("of is null or clean != ''")
+    texts = repeated_rows_once(documents).join(changed.dropDuplicates(["of"]), F.col("doc_id") == F.col("of"), "left").where("of is null or clean != ''")
     found = texts.withColumn("text", F.coalesce("clean", "text")).drop("of", "clean")
     if "n_chars" in documents.columns:
         found = found.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
