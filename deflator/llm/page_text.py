@@ -5,7 +5,8 @@ with digits removed, so that one path stands for all pages of a template. A page
 containers by text length, link share and tag. Per host, Spark adds up the scores of each path,
 and the path with the most votes wins. Each page is then read again and gives the blocks under
 its host's winning path. A page without that path, or of a host without votes, uses the winner
-of its own scores.
+of its own scores. The winner is often the largest part of an article only, so unlinked text
+around it is added: up to the article or main element that it lies in, or else of the whole page.
 
 A missing page is an empty one; a page without text blocks has an empty text.
 """
@@ -118,7 +119,7 @@ def read_blocks(page: str | None) -> list[Block]:
             continue
         if tag in CONTAINERS and not dropped:
             number += 1
-            kind = ".".join([tag, *sorted(re.sub(r"\d+", "", names.get("class", "")).split())])
+            kind = ".".join([tag, *sorted(re.sub(r"[\d/]+", "", names.get("class", "")).split())])
             containers.append((len(stack), number, kind))
         stack.append((tag, dropped))
         if tag in _RAW:
@@ -144,13 +145,19 @@ def path_scores(blocks: list[Block]) -> dict[str, float]:
 
 
 def text_under(blocks: list[Block], winner: str | None) -> str:
-    """The text of the blocks under a path; under the page's own best one if it has none there."""
-    inside = lambda name: [b.text for b in blocks
-                           if "/".join(kind for _, kind in b.path[:name.count("/") + 1]) == name]
-    found = inside(winner) if winner else []
-    if not found and (scores := path_scores(blocks)):
-        found = inside(max(scores, key=lambda name: (scores[name], name)))
-    return "\n".join(found or [block.text for block in blocks if not block.path])
+    """The text of the blocks under a path, or under the page's own best one if it has none there,
+    with the unlinked text around them."""
+    under = lambda block, name: "/".join(kind for _, kind in block.path[:name.count("/") + 1]) == name
+    if not winner or not any(under(block, winner) for block in blocks):
+        scores = path_scores(blocks)
+        winner = max(scores, key=lambda name: (scores[name], name), default=None)
+    if winner is None:
+        return "\n".join(block.text for block in blocks)
+    kinds = winner.split("/")
+    marked = [i for i, kind in enumerate(kinds) if kind.split(".")[0] in ("article", "main")]
+    scope = "/".join(kinds[:marked[-1] + 1]) if marked else None
+    return "\n".join(block.text for block in blocks if under(block, winner) or (
+        (scope is None or under(block, scope)) and len(block.text) > 2 * block.linked))
 
 
 def host(url: str = "url"):

@@ -79,3 +79,15 @@ def test_page_texts(spark):
     got = {r.page_id: r.text for r in page_text.main_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     text = "First & only paragraph of the story, long enough to win.\nSecond one\nwith a break."
     assert got == {1: text, 2: text, 3: f"Head\n{text}", 4: "", 5: "", 6: "plain text only", 7: ""}
+
+
+@pytest.mark.parametrize("page", [
+    "<body><div class=post><h1>Head</h1><p>The lead.</p><div class=entry>{}</div></div><div><a href='/'>All stories</a></div></body>",
+    "<body><div class=top><h1>Head</h1></div><div class=lead>The lead.</div><div class=wrap><div class=entry>{}</div></div></body>",
+    "<div class='w-1/2'><h1>Head</h1><p>The lead.</p></div><div class='w-1/3'>{}</div>",
+    "<main><h1>Head</h1><div>The lead.</div><div class=entry>{}</div></main><div>Outside of the story</div>",
+])
+def test_head_and_lead_outside_the_largest_part_stay(spark, page):
+    story = "A long sentence of the story. " * 40
+    pages = spark.createDataFrame([(1, "http://a.example/1", page.format(story))], "page_id long, url string, html string")
+    assert page_text.main_texts(pages).first().text == f"Head\nThe lead.\n{story.strip()}"
