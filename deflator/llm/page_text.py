@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,10 +37,18 @@ CONTAINERS = frozenset("body main article section div td".split())
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Class and id words of page parts that are not the article.
-ASIDE = re.compile(r"(?i)(?:^|[\s_-])(?:ad|ads|advert\w*|banner|promo\w*|sponsor\w*|sidebar|side|menu|nav\w*|breadcrumbs?|"
+ASIDE = re.compile(r"ad|ads|advert\w*|banner|promo\w*|sponsor\w*|sidebar|side|menu|nav\w*|breadcrumbs?|"
                    r"header|masthead|footer|comments?|disqus|replies|respond|cookies?|consent|notice|alert|popup|modal|"
                    r"share|sharing|social|related|recommend\w*|newsletter|subscribe|login|search|pagination|pager|widget|"
-                   r"copyright|legal|disclaimer)(?:$|[\s_-])")
+                   r"copyright|legal|disclaimer")
+#: Those of readers' replies, which can be longer than the article.
+REPLIES = frozenset("comment comments disqus replies respond".split())
+#: Words by which a name says what its element has or is about, not what it is.
+ABOUT = frozenset("has with no without category tag".split())
+#: Last words of a name that say nothing about the content.
+LAYOUT = frozenset("wrap wrapper container inner outer area list box section block".split())
+#: Characters of unlinked text from which a container named like a page part can be the article.
+ARTICLE_CHARS = 200
 #: Favour of a container's tag in a page's vote.
 FAVOUR = {"article": 3.0, "main": 2.0, "section": 1.1, "td": 0.9, "body": 0.5}
 
@@ -54,19 +63,52 @@ _RAW = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "t
 
 
 class Block:
-    """One block of text with the containers around it, outermost first."""
+    """One block of text with the containers around it, outermost first, and the numbers of those
+    that are named like a page part."""
 
-    __slots__ = ("text", "path", "linked")
+    __slots__ = ("text", "path", "linked", "asides")
 
-    def __init__(self, text: str, path: tuple[tuple[int, str], ...], linked: int):
-        self.text, self.path, self.linked = text, path, linked
+    def __init__(self, text: str, path: tuple[tuple[int, str], ...], linked: int, asides: tuple[int, ...]):
+        self.text, self.path, self.linked, self.asides = text, path, linked, asides
+
+
+@lru_cache(1 << 14)
+def named_part(label: str) -> str | None:
+    """``replies`` or ``aside`` if a class or id is the name of such a page part."""
+    found = None
+    for name in label.lower().split():
+        words = [word for word in re.split(r"[_-]+", name) if word]
+        while len(words) > 1 and words[-1] in LAYOUT:
+            words.pop()
+        if not words or not ABOUT.isdisjoint(words):
+            continue
+        if words[-1] in REPLIES:
+            return "replies"
+        if ASIDE.fullmatch(words[0]) or ASIDE.fullmatch(words[-1]):
+            found = "aside"
+    return found
+
+
+def without_asides(blocks: list[Block]) -> list[Block]:
+    """``blocks`` outside page parts. A part with most of the page's unlinked text is the article."""
+    if not any(block.asides for block in blocks):
+        return blocks
+    sizes: dict[int, int] = {}
+    total = 0
+    for block in blocks:
+        worth = max(0, len(block.text) - 2 * block.linked)
+        total += worth
+        for part in block.asides:
+            sizes[part] = sizes.get(part, 0) + worth
+    return [block for block in blocks if all(sizes[part] >= ARTICLE_CHARS and 2 * sizes[part] > total for part in block.asides)]
 
 
 def read_blocks(page: str | None) -> list[Block]:
     """The text blocks of a page outside parts that are never article text."""
     page = page or ""
     blocks: list[Block] = []
-    stack: list[tuple[str, bool]] = []  # open elements, and whether their content is dropped
+    # Open elements, whether their content is dropped, and the page parts around it.
+    stack: list[tuple[str, bool, tuple[int, ...]]] = []
     containers: list[tuple[int, int, str]] = []  # depth, number and general name of open containers
     parts: list[str] = []
     linked = number = 0
@@ -75,7 +117,7 @@ def read_blocks(page: str | None) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            blocks.append(Block(text, tuple((n, name) for _, n, name in containers), linked))
+            blocks.append(Block(text, tuple((n, name) for _, n, name in containers), linked, stack[-1][2] if stack else ()))
         parts.clear()
         linked = 0
 
@@ -91,7 +133,7 @@ def read_blocks(page: str | None) -> list[Block]:
         text = page[at:token.start() if token else len(page)]
         if text and not dropped:
             parts.append(text)
-            if any(tag == "a" for tag, _ in stack[-3:]):
+            if any(tag == "a" for tag, _, _ in stack[-3:]):
                 linked += len(text)
         if not token:
             break
@@ -113,20 +155,24 @@ def read_blocks(page: str | None) -> list[Block]:
             continue
         names = {k.lower(): (a or b or c) for k, a, b, c in _NAMES.findall(token[3])} if "=" in token[3] else {}
         label = " ".join(names.values())
-        dropped = (dropped or tag in DROPPED or bool(label and tag not in ("html", "body") and ASIDE.search(label))
+        part = named_part(label) if label and tag not in ("html", "body", "article", "main") else None
+        dropped = (dropped or tag in DROPPED or part == "replies" or bool(part and tag not in CONTAINERS)
                    or bool(token[3] and _HIDDEN.search(token[3])))
         if token[3].rstrip().endswith("/") and tag not in BLOCKS:
             continue
+        asides = stack[-1][2] if stack else ()
         if tag in CONTAINERS and not dropped:
             number += 1
+            if part:
+                asides += (number,)
             kind = ".".join([tag, *sorted(re.sub(r"[\d/]+", "", names.get("class", "")).split())])
             containers.append((len(stack), number, kind))
-        stack.append((tag, dropped))
+        stack.append((tag, dropped, asides))
         if tag in _RAW:
             end = _RAW[tag].search(page, at)
             at = end.start() if end else len(page)
     end_block()
-    return blocks
+    return without_asides(blocks)
 
 
 def path_scores(blocks: list[Block]) -> dict[str, float]:

@@ -91,3 +91,14 @@ def test_head_and_lead_outside_the_largest_part_stay(spark, page):
     story = "A long sentence of the story. " * 40
     pages = spark.createDataFrame([(1, "http://a.example/1", page.format(story))], "page_id long, url string, html string")
     assert page_text.main_texts(pages).first().text == f"Head\nThe lead.\n{story.strip()}"
+
+
+@pytest.mark.parametrize("start", [
+    "<main class='content has-sidebar'>", "<article class='post category-legal'>", "<div class='layout-with-nav'>",
+    "<div class='nav-layout'>", "<article class='legal'>", "<div class='post comments-open'>"])
+def test_articles_in_containers_that_mention_a_page_part_stay(start):
+    story = "A long sentence of the story. " * 40
+    tag = start[1:].split()[0]
+    page = (f"<body><div class='site-header'>Site</div>{start}<p>{story}</p><div class='sidebar-left'>About us</div>"
+            f"<div id='comments'>{'Nice! ' * 900}</div></{tag}><div class='ad-slot'>Buy</div></body>")
+    assert page_text.text_under(page_text.read_blocks(page), None) == story.strip()
