@@ -7,9 +7,9 @@ share one signature. Windows shorter than a passage are left out, which leaves a
 passage length. Windows of different texts with the same signature are joined, each with the
 first one in order of document id and position, and their overlap around the common shingle is
 a candidate. Candidates of the same two documents that touch are joined, and those on which
-:data:`AGREE` hashes agree are verified: both passages are trimmed to the stretch that they
-share, and must still have :data:`PASSAGE` words and a Jaccard similarity of their shingles of
-0.75 or more.
+:data:`AGREE` hashes agree are verified: both passages are trimmed to the stretches that they
+share, of which each must still have :data:`PASSAGE` words and a Jaccard similarity of its
+shingles of 0.75 or more.
 
 Missing, empty and short texts have no passages. Passages may recur within one document.
 """
@@ -156,6 +156,27 @@ def shared_stretch(own: np.ndarray, other: np.ndarray) -> tuple[int, int]:
     return int(gain[:end + 1].argmin()), end
 
 
+def shared_stretches(x: np.ndarray, y: np.ndarray) -> Iterator[tuple[int, int, int, int, float]]:
+    """All similar stretches of passage length: first and last-plus-one position in ``x`` and in
+    ``y``, and their similarity. What lies around a stretch found is searched again."""
+    todo = [(0, len(x), 0, len(y))]
+    while todo:
+        left, right, low, high = todo.pop()
+        own, other = x[left:right], y[low:high]
+        if min(len(own), len(other)) < WIDTH or np.isin(own, other).sum() < SIMILARITY * WIDTH:
+            continue
+        a, b = shared_stretch(own, other)
+        c, d = shared_stretch(other, own[a:b])
+        # Parts that lie together here can lie apart in the other text.
+        start, end = shared_stretch(own[a:b], other[c:d])
+        a, b, c, d = left + a + start, left + a + end, low + c, low + d
+        mine, its = np.unique(x[a:b]), np.unique(y[c:d])
+        same = len(np.intersect1d(mine, its, assume_unique=True))
+        if min(b - a, d - c) >= WIDTH and same >= SIMILARITY * (len(mine) + len(its) - same):
+            yield a, b, c, d, same / (len(mine) + len(its) - same)
+        todo += [(left, a, low, high), (b, right, low, high), (a, b, low, c), (a, b, d, high)]
+
+
 def near_passages(documents: DataFrame) -> DataFrame:
     """Pairs of near-duplicate passages: ``doc_id``, ``start``, ``end`` (word positions), the same
     of the other document, and their ``similarity``."""
@@ -183,12 +204,7 @@ def near_passages(documents: DataFrame) -> DataFrame:
             rows = []
             for i, (x, y) in enumerate(zip(batch.column(6).to_pylist(), batch.column(7).to_pylist())):
                 x, y = np.frombuffer(x, dtype=np.uint32), np.frombuffer(y, dtype=np.uint32)
-                a, b = shared_stretch(x, y)
-                c, d = shared_stretch(y, x[a:b])
-                own, other = np.unique(x[a:b]), np.unique(y[c:d])
-                same = len(np.intersect1d(own, other, assume_unique=True))
-                if min(b - a, d - c) >= WIDTH and same >= SIMILARITY * (len(own) + len(other) - same):
-                    rows.append((i, a, b, c, d, same / (len(own) + len(other) - same)))
+                rows += [(i, *found) for found in shared_stretches(x, y)]
             keep = batch.take(pa.array([r[0] for r in rows], pa.int64()))
             move = lambda column, by: pa.array(keep.column(column).to_numpy() + np.array([r[by] for r in rows], dtype=np.int32), pa.int32())
             last = pa.array(np.array([SHINGLE_WORDS - 1] * len(rows), dtype=np.int32))
