@@ -4,9 +4,9 @@ Every five-word shingle gets :data:`HASHES` random values. For one of them, a te
 tree groups all its passages by their smallest value: a tree node is a window around one shingle
 in which that shingle has the smallest value, so all passages inside it that hold the shingle
 share one signature. Windows shorter than a passage are left out, which leaves about two per
-passage length. Windows of different texts with the same signature are joined, each with the
-first one in order of document id and position, and their overlap around the common shingle is
-a candidate. Candidates of the same two documents that touch are joined, and those on which
+passage length. All windows with the same signature are joined with each other, and their
+overlap around the common shingle is a candidate. Of texts that are equal word for word, only the
+first in order of document id is compared with other texts, and the rest with that one. Candidates of the same two documents that touch are joined, and those on which
 :data:`AGREE` hashes agree are verified: both passages are trimmed to the stretches that they
 share, of which each must still have :data:`PASSAGE` words and a Jaccard similarity of its
 shingles of 0.75 or more.
@@ -32,6 +32,8 @@ HASHES, AGREE = 5, 2
 SIMILARITY = 0.75
 #: Windows, or candidates, brought together in one task.
 JOINED = 1_000_000
+#: Pairs of windows put into one batch.
+PAIRED = 1_000_000
 _SPREAD = 0x9E3779B1
 
 
@@ -75,7 +77,7 @@ def unpacked(table: pa.Table, kinds: dict[str, type]) -> list[np.ndarray]:
     return [np.frombuffer(b"".join(table.column(name).to_pylist()), dtype=kind) for name, kind in kinds.items()]
 
 
-WINDOWS = {"keys": np.uint64, "docs": np.int64, "left": np.int32, "middle": np.int32, "right": np.int32}
+WINDOWS = {"keys": np.uint64, "docs": np.int64, "texts": np.uint64, "left": np.int32, "middle": np.int32, "right": np.int32}
 PAIRS = {"doc": np.int64, "start": np.int32, "end": np.int32, "other": np.int64, "other_start": np.int32, "agree": np.int32}
 
 
@@ -89,6 +91,9 @@ def candidates(documents: DataFrame, parts: int) -> DataFrame:
                 words, first, _, _ = word_hashes(data, ends)
                 shingles = run_hashes(words, SHINGLE_WORDS)
                 text = np.flatnonzero(np.diff(first) >= PASSAGE)
+                whole = np.zeros(len(first) - 1, dtype=np.uint64)
+                for i in text.tolist():
+                    whole[i] = run_hashes(words[first[i]:first[i + 1]], int(first[i + 1] - first[i]))[0]
                 found = []
                 for i in range(HASHES if len(text) else 0):
                     values = mix(shingles + np.uint64(i + 1))
@@ -96,26 +101,43 @@ def candidates(documents: DataFrame, parts: int) -> DataFrame:
                     own = np.searchsorted(first, middle, "right") - 1
                     # The low digit of a signature tells the hash.
                     keys = values[middle] // np.uint64(8) * np.uint64(8) + np.uint64(i)
-                    found.append((keys, ids[row + own], *((x - first[own]).astype(np.int32) for x in (left, middle, right))))
+                    found.append((keys, ids[row + own], whole[own], *((x - first[own]).astype(np.int32) for x in (left, middle, right))))
                 if found:
                     columns = dict(zip(WINDOWS, map(np.concatenate, zip(*found))))
                     yield packed((mix(columns["keys"]) % np.uint64(parts)).astype(np.int64), columns)
 
-    def match(table: pa.Table) -> pa.Table:
-        keys, docs, left, middle, right = unpacked(table, WINDOWS)
-        order = np.lexsort((middle, docs, keys))
-        keys, docs, left, middle, right = (x[order] for x in (keys, docs, left, middle, right))
-        new = np.concatenate(([True], keys[1:] != keys[:-1]))[:len(keys)]
-        head = np.flatnonzero(new)[np.cumsum(new) - 1] if len(keys) else order
-        low = np.maximum(left - middle, (left - middle)[head])
-        high = np.minimum(right - middle, (right - middle)[head])
-        keep = ~new & (high - low + 1 >= WIDTH) & ((docs != docs[head]) | (middle - middle[head] >= WIDTH))
-        head, low, high = head[keep], low[keep], high[keep]
-        doc, at, other = docs[keep], middle[keep], docs[head]
-        columns = dict(zip(PAIRS, (doc, at + low, at + high + 1, other, middle[head] + low,
-                                   (1 << (keys[keep] % np.uint64(8)).astype(np.int32)).astype(np.int32))))
-        part = mix(doc.view(np.uint64) ^ mix(other.view(np.uint64))) % np.uint64(parts)
-        return pa.Table.from_batches([packed(part.astype(np.int64), columns)])
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, docs, texts, left, middle, right = unpacked(pa.Table.from_batches(list(batches)), WINDOWS)
+        order = np.lexsort((docs, middle, texts, keys))
+        keys, docs, texts, left, middle, right = (x[order] for x in (keys, docs, texts, left, middle, right))
+
+        def overlaps(one: np.ndarray, two: np.ndarray) -> pa.RecordBatch:
+            swap = (docs[one] < docs[two]) | ((docs[one] == docs[two]) & (middle[one] < middle[two]))
+            one, two = np.where(swap, two, one), np.where(swap, one, two)
+            low = np.maximum((left - middle)[one], (left - middle)[two])
+            high = np.minimum((right - middle)[one], (right - middle)[two])
+            keep = (high - low + 1 >= WIDTH) & ((docs[one] != docs[two]) | (middle[one] - middle[two] >= WIDTH))
+            one, two, low, high = one[keep], two[keep], low[keep], high[keep]
+            columns = dict(zip(PAIRS, (docs[one], middle[one] + low, middle[one] + high + 1, docs[two], middle[two] + low,
+                                       (1 << (keys[one] % np.uint64(8)).astype(np.int32)).astype(np.int32))))
+            part = mix(docs[one].view(np.uint64) ^ mix(docs[two].view(np.uint64))) % np.uint64(parts)
+            return packed(part.astype(np.int64), columns)
+
+        # The same window of equal texts: all but the first are compared with the first only.
+        new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (texts[1:] != texts[:-1]) | (middle[1:] != middle[:-1])))[:len(keys)]
+        first = np.flatnonzero(new)
+        copies = np.flatnonzero(~new)
+        yield overlaps(copies, first[np.cumsum(new)[copies] - 1])
+        end = np.searchsorted(keys[first], keys[first], "right")
+        at, step, waiting, size = np.arange(len(first)), 1, [], 0
+        while len(at := at[at + step < end[at]]):
+            waiting.append((first[at], first[at + step]))
+            size, step = size + len(at), step + 1
+            if size >= PAIRED:
+                yield overlaps(*map(np.concatenate, zip(*waiting)))
+                waiting, size = [], 0
+        if waiting:
+            yield overlaps(*map(np.concatenate, zip(*waiting)))
 
     schema = lambda columns: "part int, " + ", ".join(f"{name} binary" for name in columns)
     return (documents.select("doc_id", "text").mapInArrow(emit, schema(WINDOWS))
