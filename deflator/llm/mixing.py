@@ -92,7 +92,7 @@ def source_key() -> Column:
 
 
 def draw_slots(targets: DataFrame, seed: int = 0) -> DataFrame:
-    """The slots of the mix: ``key`` (source), ``shard`` of the output and ``block`` taken."""
+    """The slots of the mix: ``key`` (source), ``shard`` of the output, ``slot`` and ``block`` taken."""
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
     per_source = (targets.where("source_size > 0")
                   .select(source_key().alias("key"), blocks.alias("blocks"), "target",
@@ -108,29 +108,51 @@ def draw_slots(targets: DataFrame, seed: int = 0) -> DataFrame:
     draw = F.xxhash64(F.lit(seed), "key")
     prime = F.element_at(F.array(*[F.lit(p) for p in PRIMES]), (F.pmod(draw, F.lit(len(PRIMES))) + 1).cast("int"))
     shift = F.pmod(F.xxhash64(F.lit(seed + 1), "key"), F.col("blocks"))
-    return slots.select("key", F.pmod(F.xxhash64(F.lit(seed), "key", "slot"), F.col("shards")).alias("shard"),
+    return slots.select("key", F.pmod(F.xxhash64(F.lit(seed), "key", "slot"), F.col("shards")).alias("shard"), "slot",
                         F.pmod(F.pmod(F.col("slot"), F.col("blocks")) * prime + shift, F.col("blocks")).alias("block"))
 
 
-def mix_sources(documents: DataFrame, weights=WEIGHTS, share: float = SHARE,
-                max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
-    """One row per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` (both of
-    its source) and ``taken``, the words of it that the mix holds, repeats counted."""
-    sizes = cut_lineage(document_sizes(documents), "document-sizes")
-    targets = cut_lineage(source_targets(sizes, weights, share, max_repeats), "source-targets")
-    placed = place_documents(sizes, targets)
-    taken_blocks = draw_slots(targets, seed).groupBy("key", "block").agg(F.count("*").alias("times"))
+def slot_pieces(placed: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+    """The piece of a document that each slot holds: ``shard``, ``slot``, ``block``, the piece's
+    ``first`` word in the document and its number of ``words``.
+
+    A piece that no slot takes has one row without shard and slot.
+    """
     last = F.floor((F.col("start") + F.col("size") - 1) / BLOCK_WORDS)
     pieces = placed.where("size > 0").withColumn(
         "block", F.explode(F.sequence(F.floor(F.col("start") / BLOCK_WORDS), last)))
-    overlap = (F.least((F.col("block") + 1) * BLOCK_WORDS, F.col("start") + F.col("size"))
-               - F.greatest(F.col("block") * BLOCK_WORDS, F.col("start")))
+    begin = F.greatest(F.col("block") * BLOCK_WORDS, F.col("start"))
+    end = F.least((F.col("block") + 1) * BLOCK_WORDS, F.col("start") + F.col("size"))
     # The hint: Spark takes the slots for as few as the rows they are generated from.
+    return (pieces.join(draw_slots(targets, seed).hint("merge"), ["key", "block"], "left")
+            .withColumn("first", begin - F.col("start")).withColumn("words", end - begin))
+
+
+def placed_sources(documents: DataFrame, weights, share: float, max_repeats: int) -> tuple[DataFrame, DataFrame]:
+    """The documents' places in their sources' word streams, and the sources' targets."""
+    sizes = cut_lineage(document_sizes(documents), "document-sizes")
+    targets = cut_lineage(source_targets(sizes, weights, share, max_repeats), "source-targets")
+    return place_documents(sizes, targets), targets
+
+
+def mix_shards(documents: DataFrame, weights=WEIGHTS, share: float = SHARE,
+               max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
+    """The mix itself, by output shard: ``shard``, ``source``, ``slot``, ``block``, and the
+    ``doc_id``, ``first`` word and number of ``words`` of every piece in the slot."""
+    pieces = slot_pieces(*placed_sources(documents, weights, share, max_repeats), seed)
+    return pieces.where("slot is not null").select("shard", "source", "slot", "block", "doc_id", "first", "words")
+
+
+def mix_sources(documents: DataFrame, weights=WEIGHTS, share: float = SHARE,
+                max_repeats: int = MAX_REPEATS, seed: int = 0) -> DataFrame:
+    """One row per document: ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` (both of
+    its source) and ``taken``, the words of it that the mix holds, repeats counted."""
+    placed, targets = placed_sources(documents, weights, share, max_repeats)
     # Documents with words start at different positions of their source's stream.
-    taken = (pieces.join(taken_blocks.hint("merge"), ["key", "block"], "left")
+    taken = (slot_pieces(placed, targets, seed)
              .groupBy("key", "start").agg(
                  F.first("doc_id").alias("doc_id"), F.first("source").alias("source"), F.first("size").alias("size"),
-                 F.sum(overlap * F.coalesce("times", F.lit(0))).cast("long").alias("taken")))
+                 F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), F.col("words"))), F.lit(0)).cast("long").alias("taken")))
     empty = placed.where("size = 0").withColumn("taken", F.lit(0).cast("long"))
     per_source = targets.select(source_key().alias("key"), "source_size", "target")
     return (taken.unionByName(empty).join(per_source, "key")
