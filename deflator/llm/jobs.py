@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from deflator.llm import (
     byte_pairs,
+    license_scan,
     mixing,
     near_passages,
     nearest,
@@ -86,3 +87,19 @@ def judge_document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_near_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of near-duplicate passages of different documents, or of one document."""
     return near_passages.near_passages(_table(spark, tables_dir, "documents"))
+
+
+def scan_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Places of basic license phrases, all license labels and the surest match of every document."""
+    found = license_scan.license_notices(_table(spark, tables_dir, "documents"))
+    basic = F.filter("notices", lambda n: n["basic"])
+
+    def labels(notices: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(notices, lambda n: n["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(basic).cast("long").alias("n_base"),
+        F.array_min(F.transform(basic, lambda n: n["first_word"])).alias("first_word"),
+        F.array_max(F.transform(basic, lambda n: n["first_word"])).alias("last_word"),
+        labels(basic).alias("base_labels"), labels(F.col("notices")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0)).alias("score"))
