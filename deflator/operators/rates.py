@@ -24,8 +24,10 @@ def unique_fetches(fetches: DataFrame) -> DataFrame:
 def _body_elements() -> Column:
     # Raw JSON text of each element of a status-200 body that is one JSON array; NULL otherwise.
     # Put before another element, a body that holds anything more or less than one value shows.
+    # Texts lose their quotes here, so a text that looks like an array or object is told by its type.
     around = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit(',"end"]')), "array<string>")
-    is_array = (F.size(around) == 2) & (around[1] == "end") & around[0].startswith("[")
+    kind = F.schema_of_variant(F.try_parse_json("body"))
+    is_array = (F.size(around) == 2) & (around[1] == "end") & (kind.startswith("ARRAY<OBJECT<") | (kind == "ARRAY<VOID>"))
     return F.when((F.col("status") == 200) & is_array, F.from_json(around[0], "array<string>"))
 
 

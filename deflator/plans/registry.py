@@ -17,7 +17,7 @@ from deflator.plans import (
     sheet_reports,
 )
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 JOBS: dict[str, Job] = {
     "parse_sheet_months": sheet_reports.parse_sheet_months,
@@ -78,6 +78,7 @@ JOBS: dict[str, Job] = {
     "refresh_history_changes": history_reports.refresh_history_changes,
     "price_etl_run": etl.price_etl_run,
     "resume_price_etl": etl.resume_price_etl,
+    "price_etl_from_files": etl.price_etl_from_files,
     "resume_rate_ingest": incremental.resume_rate_ingest,
     "stream_rate_ingest": incremental.stream_rate_ingest,
     "stream_fetch_failures": incremental.stream_fetch_failures,

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -72,9 +73,27 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    return exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The first line of a small text file; None if there is no such file."""
+    return spark.read.text(path).first()[0] if exists(spark, path) else None
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write or replace a small text file of one line."""
+    fs, hpath = _fs_path(spark, path)
+    stream = fs.create(hpath, True)
+    stream.write(text.encode())
+    stream.close()
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A text that changes when a file of ``paths`` (files or folders) is added, replaced or removed.
+
+    Spark lists the files with their sizes and times; their contents are not read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    parts = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return "-".join(map(str, parts))
 
 
 def cut_lineage(df: DataFrame, name: str = "lineage") -> DataFrame:

@@ -16,6 +16,8 @@ from deflator.sources import rate_service
 GOOD = '{"data": "01/02/2024", "valor": "0.53"}'
 USABLE = {f"[{GOOD}]": True, f"\n\t[{GOOD}]\n": True, "[]": True, "[null]": False, f"[{GOOD}] x]": False,
           f"[{GOOD}][{GOOD}]": False, f"[{GOOD},null]": False, GOOD: False, f"[{GOOD}": False,
+          '["{\\"data\\": \\"01/02/2024\\", \\"valor\\": \\"0.53\\"}"]': False, '"[{\\"data\\": \\"01/02/2024\\", \\"valor\\": \\"1\\"}]"': False,
+          f'[{GOOD},"x"]': False, '[[]]': False,
           '[{"data": "01/02/2024", "valor": 0.53, "more": {"valor": "0.53"}}]': False}
 
 
