@@ -17,6 +17,9 @@ MONTH_TEXT_PATTERN = r"^([0-9]{1,2})/([0-9]{4})\z"
 # with white space around it ignored.
 PRICE_TEXT_PATTERN = r"^\s*(-?[0-9]+(?:\.[0-9]+)?)\s*\z"
 
+# Price cell with points between thousands, and a comma or point before two digits for cents.
+GROUPED_PRICE_PATTERN = r"^\s*(-?[0-9]{1,3}(?:\.[0-9]{3})+)(?:[.,]([0-9]{2}))?\s*\z"
+
 # Day-first date of a rate record, such as 01/03/2025 or 1/3/2025.
 DAY_FIRST_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
@@ -66,6 +69,14 @@ def parse_price(c) -> Column:
                   F.regexp_extract(text, PRICE_TEXT_PATTERN, 1).try_cast("double"))
 
 
+def parse_grouped_price(c) -> Column:
+    """Price text with points between groups of three digits to a double: ``1.234,56`` and
+    ``1.234.56`` give 1234.56, ``1.234.567`` gives 1234567. Other text gives NULL."""
+    whole, cents = (F.regexp_extract(_col(c), GROUPED_PRICE_PATTERN, part) for part in (1, 2))
+    return F.when(_col(c).rlike(GROUPED_PRICE_PATTERN),
+                  F.concat(F.replace(whole, F.lit("."), F.lit("")), F.lit("."), cents, F.lit("0")).try_cast("double"))
+
+
 def day_first_is_valid(c) -> Column:
     """True when the text is a real calendar date written day first (``d/M/yyyy``)."""
     c = _col(c)
@@ -96,6 +107,12 @@ def repair_latin1_utf8(c) -> Column:
     return F.when(repairable, F.decode(latin1, "UTF-8")).otherwise(c)
 
 
+def label_key(c) -> Column:
+    """Name under which stored and catalog spellings are equal: underscores as spaces, white space as in
+    :func:`name_key`, and compared without case and accents."""
+    return F.collate(name_key(F.replace(_col(c), F.lit("_"), F.lit(" "))), "UNICODE_CI_AI")
+
+
 def name_key(c) -> Column:
     """Name with outer white space removed, inner runs made one space, in lower case."""
     c = _col(c)

@@ -31,7 +31,7 @@ def latest_workbook_per_series(workbooks: DataFrame) -> DataFrame:
 
 
 def price_candidates(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
-    """One cleaned price per (workbook, month): the lowest row of that month in the sheet,
+    """One cleaned price per (workbook, month): the last row of that month in the sheet,
     with the workbook's publication and load times.
 
     The reduction is keyed by ``workbook_id`` first, so it reuses the cleaning window's
@@ -54,15 +54,46 @@ def series_consensus_price(candidates: DataFrame) -> DataFrame:
 
 
 def price_revisions(candidates: DataFrame) -> DataFrame:
-    """Every change of a (series, month) price from one publication to the next."""
-    order = Window.partitionBy("series_id", "period").orderBy("published_at", "loaded_at", "workbook_id")
-    prev = F.lag("price").over(order)
-    return candidates.select(
+    """Every change of a (series, month) price from one publication to the next.
+
+    Publications are ordered within the day they appeared, and each day's first one is compared with
+    the last one of the day before. So the many publications of one hot series and month are spread
+    over tasks; the table of last prices has a row per day and is ordered whole.
+    """
+    order = ["published_at", "loaded_at", "workbook_id"]
+    dated = candidates.withColumn("day", F.to_date("published_at"))
+    keys = ["series_id", "period", "day"]
+    lasts = dated.groupBy(keys).agg(F.max_by("price", F.struct(*order)).alias("last"))
+    before = lasts.select(*keys, F.lag("last").over(Window.partitionBy("series_id", "period").orderBy("day")).alias("before"))
+    prev = F.coalesce(F.lag("price").over(Window.partitionBy(keys).orderBy(order)), F.col("before"))
+    return dated.join(before, keys).select(
         "series_id", "period", "workbook_id", "published_at", prev.alias("old_price"),
         F.col("price").alias("new_price"),
     ).where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("new_price")))
 
 
+def price_versions(candidates: DataFrame) -> DataFrame:
+    """Every price a (series, month) had, with the time span in which it was the current one.
+
+    At any time the newest publication among the workbooks loaded by then counts. Loads are first
+    reduced to the best of each day, then to those that changed the current price.
+    """
+    keys = ["series_id", "period"]
+    # Loads at the same time take effect together.
+    best = F.struct(_newest_publication_key().alias("key"), "price")
+    loads = candidates.groupBy(*keys, "loaded_at").agg(F.max(best).alias("best")).withColumn("day", F.to_date("loaded_at"))
+    days = loads.groupBy(*keys, "day").agg(F.max("best").alias("day_best"))
+    earlier = Window.partitionBy(keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    known = loads.join(days.select(*keys, "day", F.max("day_best").over(earlier).alias("before")), [*keys, "day"])
+    in_day = Window.partitionBy(*keys, "day").orderBy("loaded_at")
+    current = F.greatest(F.col("before"), F.max("best").over(in_day))
+    previous = F.greatest(F.col("before"), F.max("best").over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
+    changed = known.select(*keys, "loaded_at", current["price"].alias("price"), previous["price"].alias("previous")) \
+        .where("previous is null or price != previous")
+    return changed.select(*keys, "price", F.col("loaded_at").alias("valid_from"),
+                          F.lead("loaded_at").over(Window.partitionBy(keys).orderBy("loaded_at")).alias("valid_to"))
+
+
 def duplicate_workbook_loads(workbooks: DataFrame, rows: DataFrame) -> DataFrame:
     """Published files loaded more than once, the load to keep, and whether all loads hold
     the same rows.

@@ -184,3 +184,32 @@ def fetch_failure_summary(fetches: DataFrame) -> DataFrame:
         F.min("requested_at").alias("first_requested_at"),
         F.max("requested_at").alias("last_requested_at"),
     )
+
+
+def rate_series_coverage(catalog: DataFrame, latest: DataFrame) -> DataFrame:
+    """Months without a current rate, for every catalogued code, from its first month up to the last
+    month that any code has a rate for."""
+    known = latest.where(F.col("rate").isNotNull() & (F.col("period") == F.trunc("period", "month"))).select("rate_code", "period")
+    last = F.lit(known.agg(F.max("period")).first()[0]).cast("date")
+    calendar = catalog.select("rate_code", F.trunc("first_period", "month").alias("first")).where(F.col("first") <= last).select(
+        "rate_code", F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("period"))
+    return calendar.distinct().join(known, ["rate_code", "period"], "left_anti")
+
+
+def plan_rate_requests(joined: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Requests for the rates that workbook rows need but no response has given.
+
+    ``joined`` has a row per workbook row with its ``rate_code``, ``period`` and ``rate``. Consecutive
+    missing months of a code become one request. Months before the code's first one are not asked for.
+    """
+    missing = joined.where("rate_code is not null and period is not null and rate is null") \
+        .groupBy("rate_code", "period").agg(F.count(F.lit(1)).alias("rows"))
+    missing = missing.join(catalog.select("rate_code", "first_period"), "rate_code", "left") \
+        .where(F.coalesce(F.col("period") >= F.trunc("first_period", "month"), F.lit(True)))
+    # The month less its number among the missing ones stays the same within a run.
+    run = F.add_months("period", -F.row_number().over(Window.partitionBy("rate_code").orderBy("period")))
+    return missing.withColumn("run", run).groupBy("rate_code", "run").agg(
+        F.min("period").alias("first"), F.max("period").alias("last"), F.count(F.lit(1)).alias("months"),
+        F.sum("rows").alias("rows")).select(
+        "rate_code", F.date_format("first", "dd/MM/yyyy").alias("date_from"),
+        F.date_format(F.last_day("last"), "dd/MM/yyyy").alias("date_to"), "months", "rows")

@@ -712,6 +712,195 @@ SELECT rate_code, date_trunc('hour', requested_at) AS window_start, CAST(count(*
 FROM fetches GROUP BY rate_code, date_trunc('hour', requested_at)"""
 
 
+# ---------------------------------------------------------------------------------------
+# Sources and changes of restated prices, market comparisons and planning
+# ---------------------------------------------------------------------------------------
+
+EXPLAIN_REAL_PRICES_SQL = _with(SHEET_CTES, RATE_CTES, RESTATE_CTES) + """
+SELECT r.workbook_id, r.row_idx, r.real_price,
+       last_value(CASE WHEN r.price_raw IS NOT NULL THEN r.row_idx END IGNORE NULLS) OVER so_far AS price_row_idx,
+       last_value(CASE WHEN r.parsed IS NOT NULL THEN r.row_idx END IGNORE NULLS) OVER so_far AS period_row_idx,
+       l.fetch_id,
+       list_filter([
+         CASE WHEN r.price_filled IS NULL THEN 'no_price' END,
+         CASE WHEN r.price_filled IS NOT NULL AND r.price IS NULL THEN 'bad_price' END,
+         CASE WHEN r.period IS NULL THEN 'no_period' END,
+         CASE WHEN r.rate_code IS NULL THEN 'no_rate_code' END,
+         CASE WHEN r.period IS NOT NULL AND r.rate_code IS NOT NULL AND r.rate IS NULL THEN 'no_rate' END,
+         CASE WHEN r.anchor_rows = 0 THEN 'no_anchor_row' END,
+         CASE WHEN r.anchor_rows > 0 AND r.rate_code IS NOT NULL AND r.anchor_cum_rate IS NULL THEN 'no_anchor_rate' END
+       ], lambda x: x IS NOT NULL) AS causes
+FROM restated r LEFT JOIN latest l ON l.rate_code = r.rate_code AND l.period = r.period
+WINDOW so_far AS (PARTITION BY r.workbook_id ORDER BY r.row_idx ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+RECOVER_LOST_PRICES_SQL = _with(SHEET_CTES, RATE_CTES, RESTATE_CTES) + rf"""
+, texts AS (
+  SELECT *, regexp_replace(regexp_replace(price_filled, '^{WS}+', ''), '{WS}+$', '') AS t FROM restated WHERE price IS NULL
+),
+numbers AS (
+  SELECT *, CASE WHEN regexp_full_match(t, '-?[0-9]{{1,3}}(\.[0-9]{{3}})+[.,][0-9]{{2}}')
+                 THEN CAST(replace(left(t, length(t) - 3), '.', '') || '.' || right(t, 2) AS DOUBLE)
+                 ELSE CAST(replace(t, '.', '') AS DOUBLE) END AS read
+  FROM texts WHERE regexp_full_match(t, '-?[0-9]{{1,3}}(\.[0-9]{{3}})+([.,][0-9]{{2}})?')
+)
+SELECT workbook_id, row_idx, read AS price,
+       round_even((read + read * ((anchor_cum_rate - cum_rate) / 100.0)) * 100.0, 0) / 100.0 AS real_price
+FROM numbers"""
+
+_NOW = _with(SHEET_CTES, RATE_CTES, RESTATE_CTES)
+# The same over the tables as they were: what came later is hidden from the shared expressions.
+_THEN = """WITH workbooks AS (SELECT * FROM main.workbooks WHERE loaded_at <= TIMESTAMP '2026-01-01'),
+sheet_rows AS (
+  SELECT * FROM main.sheet_rows
+  WHERE workbook_id NOT IN (SELECT workbook_id FROM main.workbooks WHERE loaded_at > TIMESTAMP '2026-01-01')
+),
+rate_fetches AS (
+  SELECT * FROM main.rate_fetches WHERE received_at IS NULL OR received_at <= TIMESTAMP '2026-01-01'
+),""" + _NOW.removeprefix("WITH ")
+REPUBLISH_CHANGES_SQL = f"""
+WITH now AS ({_NOW} SELECT workbook_id, row_idx, real_price FROM restated),
+earlier AS ({_THEN} SELECT workbook_id, row_idx, real_price FROM restated)
+SELECT n.workbook_id, n.row_idx, e.real_price AS old_real_price, n.real_price,
+       CASE WHEN e.workbook_id IS NULL THEN 'new' ELSE 'changed' END AS change
+FROM now n LEFT JOIN earlier e ON e.workbook_id = n.workbook_id AND e.row_idx = n.row_idx
+WHERE e.workbook_id IS NULL OR n.real_price IS DISTINCT FROM e.real_price"""
+
+INDICATOR_PRICE_INDEX_SQL = _with(SHEET_CTES, CONSENSUS_CTES) + f"""
+, prices AS (
+  SELECT cs.tipo_cmdty, c.series_id, c.period, c.price
+  FROM consensus c JOIN commodity_series cs USING (series_id) WHERE c.price > 0
+),
+links AS (
+  SELECT p.tipo_cmdty, p.period, CAST(count(q.price) AS BIGINT) AS series, avg(ln(p.price / q.price)) AS link
+  FROM prices p
+  LEFT JOIN prices q ON q.series_id = p.series_id AND q.period = CAST(p.period - INTERVAL 1 MONTH AS DATE)
+  GROUP BY p.tipo_cmdty, p.period
+)
+SELECT l.tipo_cmdty, l.period, l.series,
+       CASE WHEN l.period = {ANCHOR} THEN 100.0
+            WHEN count(m.link) = abs(datediff('month', l.period, {ANCHOR}))
+            THEN 100 * exp(sum(m.link) * CASE WHEN l.period > {ANCHOR} THEN 1 ELSE -1 END) END AS index_value
+FROM links l
+LEFT JOIN links m ON m.tipo_cmdty = l.tipo_cmdty
+  AND m.period > least(l.period, {ANCHOR}) AND m.period <= greatest(l.period, {ANCHOR})
+GROUP BY l.tipo_cmdty, l.period, l.series"""
+
+TERMS_OF_TRADE_SQL = _with(SHEET_CTES, CONSENSUS_CTES) + """
+, reference AS (SELECT series_id FROM workbooks GROUP BY series_id ORDER BY count(*) DESC, series_id LIMIT 1),
+prices AS (
+  SELECT c.series_id, c.period, c.price, cs.currency
+  FROM consensus c JOIN commodity_series cs USING (series_id) WHERE c.price > 0
+),
+bought AS (
+  SELECT p.series_id, p.period, r.price / p.price AS units
+  FROM prices p JOIN prices r ON r.period = p.period AND r.currency = p.currency
+  WHERE r.series_id = (SELECT series_id FROM reference) AND p.series_id <> r.series_id
+)
+SELECT series_id, period, units, exp(avg(ln(units)) OVER s) AS usual_units, units / exp(avg(ln(units)) OVER s) AS relative
+FROM bought WINDOW s AS (PARTITION BY series_id)"""
+
+REAL_PRICE_POSITION_SQL = _with(SHEET_CTES, RATE_CTES, RESTATE_CTES, HISTORY_CTES, INCOMING_CTES) + """
+, known AS (SELECT series_id, dt_cmdty AS period, cmdty_vl_rs_um AS p FROM incoming WHERE cmdty_vl_rs_um IS NOT NULL),
+newest AS (SELECT * FROM known QUALIFY row_number() OVER (PARTITION BY series_id ORDER BY period DESC) = 1)
+SELECT n.series_id, n.period, n.p AS real_price, CAST(count(*) AS BIGINT) AS months,
+       count_if(k.p < n.p) / count(*) AS share_below,
+       max(k.p) AS highest_price, first(k.period ORDER BY k.p DESC, k.period) AS highest_period,
+       min(k.p) AS lowest_price, first(k.period ORDER BY k.p, k.period) AS lowest_period
+FROM newest n JOIN known k USING (series_id) GROUP BY n.series_id, n.period, n.p"""
+
+PRICE_VERSIONS_SQL = _with(SHEET_CTES, CONSENSUS_CTES) + """
+, times AS (SELECT DISTINCT series_id, period, loaded_at AS t FROM candidates),
+current_at AS (
+  SELECT t.series_id, t.period, t.t, c.price
+  FROM times t JOIN candidates c ON c.series_id = t.series_id AND c.period = t.period AND c.loaded_at <= t.t
+  QUALIFY row_number() OVER (PARTITION BY t.series_id, t.period, t.t
+                             ORDER BY c.published_at DESC, c.loaded_at, c.workbook_id) = 1
+),
+starts AS (
+  SELECT * FROM current_at
+  QUALIFY price IS DISTINCT FROM lag(price) OVER (PARTITION BY series_id, period ORDER BY t)
+)
+SELECT series_id, period, price, t AS valid_from,
+       lead(t) OVER (PARTITION BY series_id, period ORDER BY t) AS valid_to
+FROM starts"""
+
+FORECAST_BACKTEST_SQL = _with(SHEET_CTES, CONSENSUS_CTES) + """
+, prices AS (SELECT series_id, period, price, year(period) * 12 + month(period) AS mi FROM consensus WHERE price > 0),
+tested AS (
+  SELECT p.series_id, p.price, q.price AS last,
+         (SELECT CASE WHEN count(*) >= 3 THEN regr_intercept(h.price, h.mi - p.mi) END FROM prices h
+          WHERE h.series_id = p.series_id AND h.mi BETWEEN p.mi - 12 AND p.mi - 1) AS trend
+  FROM prices p JOIN prices q ON q.series_id = p.series_id AND q.mi = p.mi - 1
+)
+SELECT series_id, CAST(count(*) AS BIGINT) AS months, avg(abs(last - price) / price) AS naive_error,
+       avg(abs(COALESCE(trend, last) - price) / price) AS forecast_error
+FROM tested GROUP BY series_id"""
+
+SERIES_LABEL_MISMATCHES_SQL = r"""
+WITH spelled AS (
+  SELECT h.series_id, unnest([
+    {'label': 'nome_cmdty', 'stored': h.nome_cmdty, 'catalog': c.nome_cmdty},
+    {'label': 'tipo_cmdty', 'stored': h.tipo_cmdty, 'catalog': c.tipo_cmdty},
+    {'label': 'cmdty_um', 'stored': h.cmdty_um, 'catalog': c.cmdty_um}]) AS s
+  FROM price_history h JOIN commodity_series c USING (series_id)
+),
+keyed AS (
+  SELECT series_id, s.label AS label, s.stored AS stored_value, s.catalog AS catalog_value,
+         [lower(strip_accents(trim(regexp_replace(replace(x, '_', ' '), '[ \t\n\v\f\r]+', ' ', 'g'))))
+          for x in [s.stored, s.catalog]] AS names,
+         TRY(decode(CAST(array_to_string([
+           CASE WHEN unicode(ch) BETWEEN 32 AND 126 AND ch <> '\' THEN ch ELSE printf('\x%02X', unicode(ch)) END
+           for ch in string_split(s.stored, '')], '') AS BLOB))) AS repaired
+  FROM spelled
+)
+SELECT series_id, label, stored_value, catalog_value, CAST(count(*) AS BIGINT) AS rows
+FROM keyed
+WHERE NOT COALESCE(CASE label WHEN 'nome_cmdty' THEN names[1] = names[2] WHEN 'tipo_cmdty' THEN stored_value = catalog_value
+                   ELSE COALESCE(repaired, stored_value) = catalog_value END, FALSE)
+GROUP BY ALL"""
+
+REANCHOR_HISTORY_SQL = _with(RATE_CTES, HISTORY_CTES) + f"""
+, sums AS (SELECT *, sum(rate) OVER (PARTITION BY rate_code ORDER BY period) AS total FROM latest),
+moved AS (
+  SELECT r.* EXCLUDE (cmdty_vl_rs_um, cmdty_var_mes_perc),
+         r.cmdty_vl_rs_um * (1 + (b.total - d.total) / 100) / NULLIF(1 + (a.total - d.total) / 100, 0) AS cmdty_vl_rs_um
+  FROM reduced r LEFT JOIN commodity_series cs USING (series_id)
+  LEFT JOIN sums d ON d.rate_code = cs.rate_code AND d.period = r.dt_cmdty
+  LEFT JOIN sums a ON a.rate_code = cs.rate_code AND a.period = {ANCHOR}
+  LEFT JOIN sums b ON b.rate_code = cs.rate_code AND b.period = DATE '2025-05-01'
+)
+SELECT *, CASE WHEN row_number() OVER w = 1 THEN 0.0
+               ELSE (cmdty_vl_rs_um - lag(cmdty_vl_rs_um) OVER w) / NULLIF(lag(cmdty_vl_rs_um) OVER w, 0)
+          END AS cmdty_var_mes_perc
+FROM moved WINDOW w AS (PARTITION BY series_id ORDER BY dt_cmdty)"""
+
+RATE_SERIES_COVERAGE_SQL = _with(RATE_CTES) + """
+, known AS (SELECT rate_code, period FROM latest WHERE day(period) = 1),
+calendar AS (
+  SELECT rate_code, CAST(unnest(generate_series(date_trunc('month', first_period), (SELECT max(period) FROM known),
+                                                INTERVAL 1 MONTH)) AS DATE) AS period
+  FROM rate_series
+)
+SELECT * FROM calendar c
+WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.rate_code = c.rate_code AND k.period = c.period)"""
+
+PLAN_RATE_REQUESTS_SQL = _with(SHEET_CTES, RATE_CTES, RESTATE_CTES) + """
+, missing AS (
+  SELECT rate_code, period, count(*) AS n FROM with_rates w
+  WHERE period IS NOT NULL AND rate_code IS NOT NULL AND rate IS NULL
+    AND NOT EXISTS (SELECT 1 FROM rate_series s WHERE s.rate_code = w.rate_code
+                    AND w.period < date_trunc('month', s.first_period))
+  GROUP BY rate_code, period
+),
+runs AS (
+  SELECT *, datediff('month', DATE '1900-01-01', period) - row_number() OVER (PARTITION BY rate_code ORDER BY period) AS run
+  FROM missing
+)
+SELECT rate_code, strftime(min(period), '%d/%m/%Y') AS date_from, strftime(last_day(max(period)), '%d/%m/%Y') AS date_to,
+       CAST(count(*) AS BIGINT) AS months, CAST(sum(n) AS BIGINT) AS rows
+FROM runs GROUP BY rate_code, run"""
+
+
 EXPECTED_SQL: dict[str, str] = {
     "parse_sheet_months": PARSE_SHEET_MONTHS_SQL,
     "impute_periods": IMPUTE_PERIODS_SQL,
@@ -771,4 +960,16 @@ EXPECTED_SQL: dict[str, str] = {
     "stream_rate_ingest": LATEST_RATES_SQL,
     "stream_fetch_failures": STREAM_FETCH_FAILURES_SQL,
     "stream_real_prices": REAL_PRICE_SERIES_SQL,
+    "rate_series_coverage": RATE_SERIES_COVERAGE_SQL,
+    "plan_rate_requests": PLAN_RATE_REQUESTS_SQL,
+    "explain_real_prices": EXPLAIN_REAL_PRICES_SQL,
+    "recover_lost_prices": RECOVER_LOST_PRICES_SQL,
+    "republish_changes": REPUBLISH_CHANGES_SQL,
+    "price_versions": PRICE_VERSIONS_SQL,
+    "forecast_backtest": FORECAST_BACKTEST_SQL,
+    "indicator_price_index": INDICATOR_PRICE_INDEX_SQL,
+    "terms_of_trade": TERMS_OF_TRADE_SQL,
+    "real_price_position": REAL_PRICE_POSITION_SQL,
+    "series_label_mismatches": SERIES_LABEL_MISMATCHES_SQL,
+    "reanchor_history": REANCHOR_HISTORY_SQL,
 }

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deflator import storage
 from deflator.catalog import Tables
-from deflator.operators import inflation, rates
+from deflator.operators import inflation, rates, restate
 from deflator.operators.restate import DEFAULT_ANCHOR
 from deflator.plans.inputs import current_rates
 
@@ -71,3 +71,15 @@ def inflation_12m(spark: SparkSession, tables_dir: str) -> DataFrame:
 def inflation_annual(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Compounded inflation per calendar year."""
     return inflation.inflation_annual(current_rates(Tables(spark, tables_dir)))
+
+
+def rate_series_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months for which a catalogued rate series has no current rate."""
+    t = Tables(spark, tables_dir)
+    return rates.rate_series_coverage(t.rate_series, current_rates(t))
+
+
+def plan_rate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests that would fetch every rate the loaded workbooks still lack."""
+    t = Tables(spark, tables_dir)
+    return rates.plan_rate_requests(restate.join_rates(t.sheet_rows, t.commodity_series, current_rates(t)), t.rate_series)

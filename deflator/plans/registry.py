@@ -40,6 +40,8 @@ JOBS: dict[str, Job] = {
     "price_index_rebased": rate_reports.price_index_rebased,
     "inflation_12m": rate_reports.inflation_12m,
     "inflation_annual": rate_reports.inflation_annual,
+    "rate_series_coverage": rate_reports.rate_series_coverage,
+    "plan_rate_requests": rate_reports.plan_rate_requests,
     "ingest_rates": ingest.ingest_rates,
     "archive_raw_rates": ingest.archive_raw_rates,
     "rates_csv_snapshot": ingest.rates_csv_snapshot,
@@ -52,6 +54,9 @@ JOBS: dict[str, Job] = {
     "compound_real_price": restatement.compound_real_price,
     "stored_drift_summary": restatement.stored_drift_summary,
     "restatement_method_gap": restatement.restatement_method_gap,
+    "explain_real_prices": restatement.explain_real_prices,
+    "recover_lost_prices": restatement.recover_lost_prices,
+    "republish_changes": restatement.republish_changes,
     "latest_workbook_per_series": series_reports.latest_workbook_per_series,
     "series_consensus_price": series_reports.series_consensus_price,
     "price_revisions": series_reports.price_revisions,
@@ -67,6 +72,11 @@ JOBS: dict[str, Job] = {
     "correlation_to_series": series_reports.correlation_to_series,
     "price_quantiles_approx": series_reports.price_quantiles_approx,
     "forecast_price": series_reports.forecast_price,
+    "price_versions": series_reports.price_versions,
+    "forecast_backtest": series_reports.forecast_backtest,
+    "indicator_price_index": series_reports.indicator_price_index,
+    "terms_of_trade": series_reports.terms_of_trade,
+    "real_price_position": series_reports.real_price_position,
     "period_change": history_reports.period_change,
     "history_gaps": history_reports.history_gaps,
     "history_duplicates": history_reports.history_duplicates,
@@ -76,6 +86,8 @@ JOBS: dict[str, Job] = {
     "upsert_history": history_reports.upsert_history,
     "upsert_preview": history_reports.upsert_preview,
     "refresh_history_changes": history_reports.refresh_history_changes,
+    "series_label_mismatches": history_reports.series_label_mismatches,
+    "reanchor_history": history_reports.reanchor_history,
     "price_etl_run": etl.price_etl_run,
     "resume_price_etl": etl.resume_price_etl,
     "price_etl_from_files": etl.price_etl_from_files,

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deflator.catalog import Tables
-from deflator.operators import analytics, publications
+from deflator.operators import analytics, history, market, publications
+from deflator.operators.restate import DEFAULT_ANCHOR
+from deflator.plans.history_reports import restated_latest
 from deflator.plans.inputs import consensus_prices
+from deflator.storage import cut_lineage
 
 
 def latest_workbook_per_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,3 +104,36 @@ def price_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 def forecast_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next-month consensus price forecast per series from its recent trend."""
     return analytics.forecast_price(consensus_prices(Tables(spark, tables_dir)))
+
+
+def price_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each monthly price with the time span it was current."""
+    t = Tables(spark, tables_dir)
+    return publications.price_versions(publications.price_candidates(t.sheet_rows, t.workbooks))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far forecasts of past months would have missed, against repeating the last price."""
+    return analytics.forecast_backtest(consensus_prices(Tables(spark, tables_dir)))
+
+
+def indicator_price_index(spark: SparkSession, tables_dir: str, anchor: dt.date = DEFAULT_ANCHOR) -> DataFrame:
+    """Monthly price index of each indicator over its regional series."""
+    t = Tables(spark, tables_dir)
+    return market.indicator_price_index(consensus_prices(t), t.commodity_series, anchor)
+
+
+def terms_of_trade(spark: SparkSession, tables_dir: str, reference_series: int | None = None) -> DataFrame:
+    """What one unit of a reference commodity buys of every other one; by default the reference is the
+    series with the most workbooks."""
+    t = Tables(spark, tables_dir)
+    if reference_series is None:
+        most = analytics.most_published_series(t.workbooks).first()
+        reference_series = most["series_id"] if most else -1
+    # Read twice, for the reference and for the others, so cleaned once.
+    return market.terms_of_trade(cut_lineage(consensus_prices(t), "consensus"), t.commodity_series, reference_series)
+
+
+def real_price_position(spark: SparkSession, tables_dir: str, anchor: dt.date = DEFAULT_ANCHOR) -> DataFrame:
+    """How high each series' latest price stands within its own inflation-adjusted history."""
+    return market.real_price_position(history.latest_month_prices(restated_latest(Tables(spark, tables_dir), anchor)))

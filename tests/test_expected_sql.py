@@ -14,6 +14,8 @@ ON_ODD_TABLES = [
     "latest_rates", "real_price_series", "series_consensus_price", "price_revisions",
     "duplicate_workbook_loads", "period_change", "history_duplicates", "upsert_history",
     "upsert_preview", "refresh_history_changes", "correlation_to_series", "price_etl_run",
+    "republish_changes", "price_versions", "indicator_price_index", "explain_real_prices", "series_label_mismatches",
+    "reanchor_history", "plan_rate_requests", "recover_lost_prices",
 ]
 
 
