@@ -31,6 +31,8 @@ SHARD_SLOTS = 1 << 16
 RUN_DOCUMENTS = 4096
 #: Slots generated by one row.
 SLOT_RANGE = 1 << 12
+#: Slots made by one task.
+TASK_SLOTS = 1_000_000
 #: Multipliers of the index permutations: primes far above any likely number of blocks.
 PRIMES = (2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549)
 
@@ -91,6 +93,12 @@ def source_key() -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))
 
 
+def times(number: Column, prime: Column, modulus: Column) -> Column:
+    """``number * prime`` modulo ``modulus``, in two steps so that sources of up to 2**46 blocks fit."""
+    high, low = F.shiftright(prime, 16), prime.bitwiseAND(F.lit(0xFFFF))
+    return F.pmod(F.pmod(number * high, modulus) * 65536 + number * low, modulus)
+
+
 def draw_slots(targets: DataFrame, seed: int = 0) -> DataFrame:
     """The slots of the mix: ``key`` (source), ``shard`` of the output, ``slot`` and ``block`` taken."""
     blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
@@ -102,14 +110,16 @@ def draw_slots(targets: DataFrame, seed: int = 0) -> DataFrame:
                   .where("slots > 0"))
     ranges = per_source.withColumn(
         "first", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(SLOT_RANGE).cast("long"))))
-    slots = (ranges.repartition("key", "first")
+    tasks = int((targets.agg(F.sum("target")).first()[0] or 0) / BLOCK_WORDS // TASK_SLOTS) + 1
+    slots = (ranges.repartition(tasks, "key", "first")
              .withColumn("slot", F.explode(F.sequence(
                  F.col("first"), F.least(F.col("first") + SLOT_RANGE, F.col("slots")) - 1))))
     draw = F.xxhash64(F.lit(seed), "key")
     prime = F.element_at(F.array(*[F.lit(p) for p in PRIMES]), (F.pmod(draw, F.lit(len(PRIMES))) + 1).cast("int"))
     shift = F.pmod(F.xxhash64(F.lit(seed + 1), "key"), F.col("blocks"))
     return slots.select("key", F.pmod(F.xxhash64(F.lit(seed), "key", "slot"), F.col("shards")).alias("shard"), "slot",
-                        F.pmod(F.pmod(F.col("slot"), F.col("blocks")) * prime + shift, F.col("blocks")).alias("block"))
+                        F.pmod(times(F.pmod(F.col("slot"), F.col("blocks")), prime, F.col("blocks")) + shift, F.col("blocks"))
+                        .alias("block"))
 
 
 def slot_pieces(placed: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
@@ -170,5 +180,7 @@ def mixed_documents(documents: DataFrame, seed: int = 0) -> DataFrame:
     part = F.pmod(F.xxhash64(F.lit(seed + 2), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
     copies = mixed.select(F.col("doc_id").alias("of"), F.when(F.col("size") == 0, 1).otherwise(
         F.floor(F.col("taken") / F.col("size") + part)).cast("int").alias("copies"))
-    return (documents.join(copies, F.col("doc_id").eqNullSafe(F.col("of"))).where("copies > 0")
-            .withColumn("of", F.explode(F.sequence(F.lit(1), "copies"))).drop("of", "copies"))
+    # Rows are kept whole, so that their columns may have any names.
+    rows = documents.select(F.struct("*").alias("row"))
+    return (rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("of")))
+            .select(F.explode(F.array_repeat("row", F.col("copies"))).alias("row")).select("row.*"))

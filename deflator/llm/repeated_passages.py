@@ -191,11 +191,10 @@ def join_spans(spans: DataFrame) -> DataFrame:
 def repeated_rows_once(documents: DataFrame) -> DataFrame:
     """``documents`` with one row for each id and text of passage length; shorter texts stay as they are."""
     again = (documents.groupBy("doc_id", F.xxhash64("text").alias("hash")).count().where("count > 1")
-             .select(F.col("doc_id").alias("of")).distinct())
-    same = F.col("doc_id") == F.col("of")
-    repeated = documents.join(again, same, "left_semi")
+             .select("doc_id").distinct())
+    repeated = documents.join(again, "doc_id", "left_semi").select(documents.columns)
     long = F.coalesce(F.regexp_count("text", F.lit(WORD)) >= PASSAGE, F.lit(False))
-    return (documents.join(again, same, "left_anti").unionByName(repeated.where(~long))
+    return (documents.join(again, "doc_id", "left_anti").select(documents.columns).unionByName(repeated.where(~long))
             .unionByName(repeated.where(long).dropDuplicates(["doc_id", "text"])))
 
 
@@ -225,8 +224,10 @@ def without_repeats(documents: DataFrame) -> DataFrame:
 
     changed = (documents.select("doc_id", "text").join(spans, F.col("doc_id") == F.col("of")).select("doc_id", "text", "cuts")
                .mapInArrow(cut, "of long, clean string"))
-    texts = repeated_rows_once(documents).join(changed.dropDuplicates(["of"]), F.col("doc_id") == F.col("of"), "left").where("of is null or clean != ''")
-    found = texts.withColumn("text", F.coalesce("clean", "text")).drop("of", "clean")
+    # Rows are kept whole, so that their columns may have any names.
+    rows = repeated_rows_once(documents).select(F.struct("*").alias("row"))
+    texts = rows.join(changed.dropDuplicates(["of"]), F.col("row.doc_id") == F.col("of"), "left").where("of is null or clean != ''")
+    found = texts.withColumn("row", F.col("row").withField("text", F.coalesce("clean", "row.text"))).select("row.*")
     if "n_chars" in documents.columns:
         found = found.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return found.select(documents.columns)
+    return found

@@ -156,8 +156,8 @@ def count_stems(documents: DataFrame, wanted: frozenset[str] | None = None) -> D
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts: Counter[str] = Counter()
-            for text in batch.column(0).to_pylist():
-                counts.update(_stems(text) if wanted is None else _stems(text) & wanted)
+            for text in batch.column(0):
+                counts.update(_stems(text.as_py()) if wanted is None else _stems(text.as_py()) & wanted)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(counts), pa.string()), pa.array(list(counts.values()), pa.int64())], ["stem", "n"])
 
@@ -204,7 +204,7 @@ def matched_clauses(documents: DataFrame, stems: tuple[str, ...], *columns: str)
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ClauseReader(stems)
         for batch in batches:
-            found = pa.array([reader.matches(text or "") for text in batch.column(0).to_pylist()], pa.list_(pa.int64()))
+            found = pa.array([reader.matches(text.as_py() or "") for text in batch.column(0)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], found], [*columns, "matches"])
 
     chosen = documents.select("text", *columns)
@@ -243,7 +243,7 @@ def toxicity(documents: DataFrame, grammar: Grammar, *columns: str) -> DataFrame
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ClauseReader(stems)
         for batch in batches:
-            scores = [grammar.score(reader.matches(text or "")) for text in batch.column(0).to_pylist()]
+            scores = [grammar.score(reader.matches(text.as_py() or "")) for text in batch.column(0)]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(scores, pa.float64())], [*columns, "score"])
 
     chosen = documents.select("text", *columns)
@@ -258,7 +258,7 @@ def without_toxic(documents: DataFrame, grammar: Grammar) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader = ClauseReader(stems)
         for batch in batches:
-            yield batch.filter(pa.array([grammar.score(reader.matches(text or "")) < TOXIC
-                                         for text in batch.column(at).to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([grammar.score(reader.matches(text.as_py() or "")) < TOXIC
+                                         for text in batch.column(at)], pa.bool_()))
 
     return documents.mapInArrow(keep, documents.schema)
