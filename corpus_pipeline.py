@@ -7,7 +7,6 @@ before it kept. All but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from deflator.llm import byte_pairs, mixing, repeated_passages, shingle_links, toxicity
 from deflator.storage import cut_lineage
@@ -21,8 +20,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document, the one with the smallest id, of each group of similar ones."""
-    groups = shingle_links.similar_components(docs).where("doc_id != component_id")
-    return docs.join(groups.select(F.col("doc_id").alias("copy")), F.col("doc_id") == F.col("copy"), "left_anti")
+    copies = shingle_links.similar_components(docs).where("doc_id != component_id").select("doc_id")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
