@@ -860,7 +860,9 @@ WHERE NOT COALESCE(CASE label WHEN 'nome_cmdty' THEN names[1] = names[2] WHEN 't
 GROUP BY ALL"""
 
 REANCHOR_HISTORY_SQL = _with(RATE_CTES, HISTORY_CTES) + f"""
-, sums AS (SELECT *, sum(rate) OVER (PARTITION BY rate_code ORDER BY period) AS total FROM latest),
+, sums AS (
+  SELECT *, list_reduce(list(rate) OVER (PARTITION BY rate_code ORDER BY period), lambda x, y: x + y) AS total FROM latest
+),
 moved AS (
   SELECT r.* EXCLUDE (cmdty_vl_rs_um, cmdty_var_mes_perc),
          r.cmdty_vl_rs_um * (1 + (b.total - d.total) / 100) / NULLIF(1 + (a.total - d.total) / 100, 0) AS cmdty_vl_rs_um
