@@ -163,17 +163,15 @@ def rate_revisions(observations: DataFrame) -> DataFrame:
 
 
 def rate_coverage_gaps(observations: DataFrame) -> DataFrame:
-    """Months missing strictly inside each fetch's returned span of months."""
+    """Months missing strictly inside each fetch's returned span of months.
+
+    A fetch's distinct months, at most one per calendar month, are gathered in an array and taken from
+    its span there, so responses are read once and no table of all months is joined.
+    """
     months = observations.select("fetch_id", "rate_code", F.trunc("period", "month").alias("period")) \
-        .where(F.col("period").isNotNull())
-    span = months.groupBy("fetch_id", "rate_code").agg(
-        F.min("period").alias("first"), F.max("period").alias("last"))
-    inner = span.where(F.months_between("last", "first") >= 2).select(
-        "fetch_id", "rate_code",
-        F.explode(F.sequence(F.add_months("first", 1), F.add_months("last", -1),
-                             F.expr("INTERVAL 1 MONTH"))).alias("period"))
-    return inner.join(months.select("fetch_id", "period").distinct(), ["fetch_id", "period"], "left_anti") \
-        .select("fetch_id", "rate_code", "period")
+        .groupBy("fetch_id", "rate_code").agg(F.collect_set("period").alias("months"))
+    span = F.sequence(F.array_min("months"), F.array_max("months"), F.expr("INTERVAL 1 MONTH"))
+    return months.select("fetch_id", "rate_code", F.explode(F.array_except(span, "months")).alias("period"))
 
 
 def fetch_failure_summary(fetches: DataFrame) -> DataFrame:

@@ -132,3 +132,12 @@ def test_upsert_is_stable_when_rerun_on_its_own_output(spark):
     key = lambda r: (r.dt_cmdty, r.cmdty_vl_rs_um)
     assert sorted(map(key, once.collect())) == sorted(map(key, twice.collect())) == [
         (D(2023, 1, 1), 1.0), (D(2023, 1, 1), 1.0), (D(2023, 2, 1), 3.0), (D(2023, 3, 1), 4.0)]
+
+
+def test_coverage_gaps_are_found_within_each_response_without_a_join(spark, capsys):
+    seen = [(1, 433, D(2025, 1, 1)), (1, 433, D(2025, 3, 15)), (1, 433, D(2025, 3, 20)), (1, 433, D(2025, 6, 1)),
+            (2, 433, D(2025, 1, 1)), (2, 433, D(2025, 2, 1)), (3, 433, None)]
+    gaps = rates.rate_coverage_gaps(spark.createDataFrame(seen, "fetch_id bigint, rate_code bigint, period date"))
+    assert sorted(map(tuple, gaps.collect())) == [(1, 433, D(2025, 2, 1)), (1, 433, D(2025, 4, 1)), (1, 433, D(2025, 5, 1))]
+    gaps.explain()
+    assert "Join" not in capsys.readouterr().out
