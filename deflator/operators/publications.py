@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deflator.functions.order import micros
-from deflator.operators.sheet import clean_sheet
+from deflator.operators.sheet import by_workbook, clean_sheet
 
 
 def _newest_publication_key() -> Column:
@@ -37,7 +37,7 @@ def price_candidates(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     The reduction is keyed by ``workbook_id`` first, so it reuses the cleaning window's
     partitioning; only the small workbook table is shuffled for the join.
     """
-    cleaned = clean_sheet(rows).where(F.col("period").isNotNull() & F.col("price").isNotNull())
+    cleaned = clean_sheet(by_workbook(rows)).where(F.col("period").isNotNull() & F.col("price").isNotNull())
     per_month = cleaned.groupBy("workbook_id", "series_id", "period").agg(
         F.max_by("price", "row_idx").alias("price"))
     meta = workbooks.select("workbook_id", "published_at", "loaded_at")

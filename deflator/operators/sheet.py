@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 
 from deflator.functions.text import month_text_is_valid, parse_month, parse_price, price_text_is_valid
 
+#: Workbook rows put in order by one task.
+ROWS_PER_TASK = 250_000
+
+
+def by_workbook(rows: DataFrame) -> DataFrame:
+    """Rows dealt to tasks by workbook, over more tasks the more rows there are.
+
+    A task sorts its rows in memory. With the session's fixed number of shuffle partitions, that memory
+    would grow with the table. Counting the rows of a stored table only reads the footers of its files.
+    """
+    return rows.repartition(rows.count() // ROWS_PER_TASK + 1, "workbook_id")
 
 
 def in_sheet_order():
@@ -159,7 +170,7 @@ def workbook_quality(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
 
 def imputed_month_collisions(rows: DataFrame) -> DataFrame:
     """Months of a workbook held by two or more rows after imputation."""
-    months = with_months(rows).where(F.col("period").isNotNull())
+    months = with_months(by_workbook(rows)).where(F.col("period").isNotNull())
     return months.groupBy("workbook_id", "period").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if("imputed").alias("imputed_rows"),
