@@ -56,20 +56,13 @@ def series_consensus_price(candidates: DataFrame) -> DataFrame:
 def price_revisions(candidates: DataFrame) -> DataFrame:
     """Every change of a (series, month) price from one publication to the next.
 
-    Publications are ordered within the day they appeared, and each day's first one is compared with
-    the last one of the day before. So the many publications of one hot series and month are spread
-    over tasks; the table of last prices has a row per day and is ordered whole.
+    A window group holds the publications of one month of a series, one slim row for each workbook.
     """
-    order = ["published_at", "loaded_at", "workbook_id"]
-    dated = candidates.withColumn("day", F.to_date("published_at"))
-    keys = ["series_id", "period", "day"]
-    lasts = dated.groupBy(keys).agg(F.max_by("price", F.struct(*order)).alias("last"))
-    before = lasts.select(*keys, F.lag("last").over(Window.partitionBy("series_id", "period").orderBy("day")).alias("before"))
-    prev = F.coalesce(F.lag("price").over(Window.partitionBy(keys).orderBy(order)), F.col("before"))
-    return dated.join(before, keys).select(
-        "series_id", "period", "workbook_id", "published_at", prev.alias("old_price"),
+    order = Window.partitionBy("series_id", "period").orderBy("published_at", "loaded_at", "workbook_id")
+    return candidates.select(
+        "series_id", "period", "workbook_id", "published_at", F.lag("price").over(order).alias("old_price"),
         F.col("price").alias("new_price"),
-    ).where(F.col("old_price").isNotNull() & (F.col("old_price") != F.col("new_price")))
+    ).where("series_id is not null and published_at is not null and old_price != new_price")
 
 
 def price_versions(candidates: DataFrame) -> DataFrame:

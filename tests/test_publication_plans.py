@@ -2,7 +2,23 @@
 
 from __future__ import annotations
 
-from deflator.operators import sheet
+import datetime as dt
+
+from deflator.operators import publications, sheet
+
+CANDIDATES = ("workbook_id bigint, series_id bigint, period date, price double, published_at timestamp_ntz, "
+              "loaded_at timestamp_ntz")
+MONTH = dt.date(2025, 1, 1)
+
+
+def day(number: int) -> dt.datetime:
+    return dt.datetime(2025, 2, number)
+
+
+def candidates(spark):
+    """Workbooks 3 and 4 are loaded in the other order than published."""
+    return spark.createDataFrame([(1, 7, MONTH, 1.0, day(1), day(1)), (2, 7, MONTH, 1.0, day(2), day(2)), (3, 7, MONTH, 3.0, day(3), day(5)),
+                                  (4, 7, MONTH, 4.0, day(4), day(4)), (5, 7, MONTH, 5.0, day(6), day(6))], CANDIDATES)
 
 
 def test_workbook_rows_are_spread_over_tasks_by_their_number(spark, monkeypatch):
@@ -11,3 +27,10 @@ def test_workbook_rows_are_spread_over_tasks_by_their_number(spark, monkeypatch)
                                        "'1,5' as price_raw")
     assert sheet.by_workbook(rows).rdd.getNumPartitions() == 21
     assert sheet.imputed_month_collisions(rows).count() == 100
+
+
+def test_price_revisions_shuffle_candidates_once(spark, capsys):
+    found = publications.price_revisions(candidates(spark))
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
+    assert sorted((r.workbook_id, r.old_price, r.new_price) for r in found.collect()) == [(3, 1.0, 3.0), (4, 3.0, 4.0), (5, 4.0, 5.0)]
