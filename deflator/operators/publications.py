@@ -68,23 +68,18 @@ def price_revisions(candidates: DataFrame) -> DataFrame:
 def price_versions(candidates: DataFrame) -> DataFrame:
     """Every price a (series, month) had, with the time span in which it was the current one.
 
-    At any time the newest publication among the workbooks loaded by then counts. Loads are first
-    reduced to the best of each day, then to those that changed the current price.
+    At any time the newest publication among the workbooks loaded by then counts. Candidates are
+    shuffled once, by series and month, which all steps share.
     """
     keys = ["series_id", "period"]
     # Loads at the same time take effect together.
     best = F.struct(_newest_publication_key().alias("key"), "price")
-    loads = candidates.groupBy(*keys, "loaded_at").agg(F.max(best).alias("best")).withColumn("day", F.to_date("loaded_at"))
-    days = loads.groupBy(*keys, "day").agg(F.max("best").alias("day_best"))
-    earlier = Window.partitionBy(keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    known = loads.join(days.select(*keys, "day", F.max("day_best").over(earlier).alias("before")), [*keys, "day"])
-    in_day = Window.partitionBy(*keys, "day").orderBy("loaded_at")
-    current = F.greatest(F.col("before"), F.max("best").over(in_day))
-    previous = F.greatest(F.col("before"), F.max("best").over(in_day.rowsBetween(Window.unboundedPreceding, -1)))
-    changed = known.select(*keys, "loaded_at", current["price"].alias("price"), previous["price"].alias("previous")) \
-        .where("previous is null or price != previous")
-    return changed.select(*keys, "price", F.col("loaded_at").alias("valid_from"),
-                          F.lead("loaded_at").over(Window.partitionBy(keys).orderBy("loaded_at")).alias("valid_to"))
+    loads = candidates.repartition(*keys).groupBy(*keys, "loaded_at").agg(F.max(best).alias("best"))
+    order = Window.partitionBy(keys).orderBy("loaded_at")
+    known = loads.select(*keys, "loaded_at", F.max("best").over(order)["price"].alias("price"))
+    changed = known.withColumn("previous", F.lag("price").over(order)) \
+        .where("series_id is not null and loaded_at is not null and (previous is null or price != previous)")
+    return changed.select(*keys, "price", F.col("loaded_at").alias("valid_from"), F.lead("loaded_at").over(order).alias("valid_to"))
 
 
 def duplicate_workbook_loads(workbooks: DataFrame, rows: DataFrame) -> DataFrame:

@@ -34,3 +34,12 @@ def test_price_revisions_shuffle_candidates_once(spark, capsys):
     found.explain()
     assert capsys.readouterr().out.count("Exchange ") == 1
     assert sorted((r.workbook_id, r.old_price, r.new_price) for r in found.collect()) == [(3, 1.0, 3.0), (4, 3.0, 4.0), (5, 4.0, 5.0)]
+
+
+def test_price_versions_shuffle_candidates_once(spark, capsys):
+    found = publications.price_versions(candidates(spark))
+    assert sorted((r.valid_from, r.price, r.valid_to) for r in found.where("valid_to is not null").collect()) == [
+        (day(1), 1.0, day(4)), (day(4), 4.0, day(6))]
+    assert [(r.valid_from, r.price) for r in found.where("valid_to is null").collect()] == [(day(6), 5.0)]
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
