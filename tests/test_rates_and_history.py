@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from deflator.functions import name_key, repair_latin1_utf8
 from deflator.operators import history, rates
+from deflator.plans import ingest
 from deflator.sinks import read_archive, read_snapshot, write_archive, write_snapshot
 
 D = dt.date
@@ -141,3 +142,10 @@ def test_coverage_gaps_are_found_within_each_response_without_a_join(spark, caps
     assert sorted(map(tuple, gaps.collect())) == [(1, 433, D(2025, 2, 1)), (1, 433, D(2025, 4, 1)), (1, 433, D(2025, 5, 1))]
     gaps.explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_snapshot_is_dealt_by_run_after_responses_are_read(spark, small_tables, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(ingest, "write_snapshot", lambda typed, root: (typed.explain(), write_snapshot(typed, root)))
+    assert ingest.rates_csv_snapshot(spark, small_tables, str(tmp_path)).count()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "from_json" not in plan
