@@ -37,9 +37,11 @@ def price_candidates(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     The reduction is keyed by ``workbook_id`` first, so it reuses the cleaning window's
     partitioning; only the small workbook table is shuffled for the join.
     """
-    cleaned = clean_sheet(by_workbook(rows)).where(F.col("period").isNotNull() & F.col("price").isNotNull())
+    cleaned = clean_sheet(by_workbook(rows)).where(F.col("period").isNotNull())
+    # Rows without a price are passed over here, because a filter on it would read each price twice.
+    priced_row = F.when(F.col("price").isNotNull(), F.col("row_idx"))
     per_month = cleaned.groupBy("workbook_id", "series_id", "period").agg(
-        F.max_by("price", "row_idx").alias("price"))
+        F.max_by("price", priced_row).alias("price")).where(F.col("price").isNotNull())
     meta = workbooks.select("workbook_id", "published_at", "loaded_at")
     return per_month.join(meta, "workbook_id", "left")
 

@@ -43,3 +43,14 @@ def test_price_versions_shuffle_candidates_once(spark, capsys):
     assert [(r.valid_from, r.price) for r in found.where("valid_to is null").collect()] == [(day(6), 5.0)]
     found.explain()
     assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+def test_cleaned_prices_are_read_once(spark, capsys):
+    rows = spark.createDataFrame([(1, 7, 5, "01/2025", "1,5"), (1, 7, 6, "01/2025", "s/c"), (1, 7, 7, "02/2025", "-"), (1, 7, 8, "13/2025", None)],
+                                 "workbook_id long, series_id long, row_idx long, period_raw string, price_raw string")
+    books = spark.createDataFrame([(1, day(1), day(1))], "workbook_id long, published_at timestamp_ntz, loaded_at timestamp_ntz")
+    found = publications.price_candidates(rows, books)
+    assert [(r.period, r.price) for r in found.collect()] == [(MONTH, 1.5)]
+    found.explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
+    assert not any("replace(" in line for line in filters)
