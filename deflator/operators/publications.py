@@ -46,10 +46,14 @@ def price_candidates(rows: DataFrame, workbooks: DataFrame) -> DataFrame:
     return per_month.join(meta, "workbook_id", "left")
 
 
-def series_consensus_price(candidates: DataFrame) -> DataFrame:
-    """One current price per (series, month): the candidate of the newest publication."""
-    best = F.max_by(F.struct("price", "workbook_id"), _newest_publication_key())
-    return candidates.groupBy("series_id", "period").agg(
+def series_consensus_price(candidates: DataFrame, tasks: int) -> DataFrame:
+    """One current price per (series, month): the candidate of the newest publication.
+
+    Candidates are dealt to ``tasks`` tasks by series and month. Tasks that clean workbooks hold few
+    publications of the same month, so combining them there first would sort all candidates twice.
+    """
+    best = F.max(F.struct(_newest_publication_key().alias("key"), "price", "workbook_id"))
+    return candidates.repartition(tasks, "series_id", "period").groupBy("series_id", "period").agg(
         best.alias("b"), F.count(F.lit(1)).alias("publications")
     ).select("series_id", "period", F.col("b.price").alias("price"),
              F.col("b.workbook_id").alias("workbook_id"), "publications")

@@ -19,13 +19,18 @@ from deflator.functions.text import month_text_is_valid, parse_month, parse_pric
 ROWS_PER_TASK = 250_000
 
 
-def by_workbook(rows: DataFrame) -> DataFrame:
-    """Rows dealt to tasks by workbook, over more tasks the more rows there are.
+def row_tasks(rows: DataFrame) -> int:
+    """The number of tasks that put ``rows`` in order: more tasks the more rows there are.
 
     A task sorts its rows in memory. With the session's fixed number of shuffle partitions, that memory
     would grow with the table. Counting the rows of a stored table only reads the footers of its files.
     """
-    return rows.repartition(rows.count() // ROWS_PER_TASK + 1, "workbook_id")
+    return rows.count() // ROWS_PER_TASK + 1
+
+
+def by_workbook(rows: DataFrame) -> DataFrame:
+    """Rows dealt by workbook to as many tasks as :func:`row_tasks` tells."""
+    return rows.repartition(row_tasks(rows), "workbook_id")
 
 
 def in_sheet_order():

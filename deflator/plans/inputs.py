@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deflator import storage
 from deflator.catalog import Tables
 from deflator.operators import publications, rates
+from deflator.operators.sheet import row_tasks
 
 
 def current_rates(t: Tables) -> DataFrame:
@@ -24,7 +25,7 @@ def current_rates(t: Tables) -> DataFrame:
 
 def consensus_prices(t: Tables) -> DataFrame:
     """One current price per (series, month) from overlapping publications."""
-    return publications.series_consensus_price(publications.price_candidates(t.sheet_rows, t.workbooks))
+    return publications.series_consensus_price(publications.price_candidates(t.sheet_rows, t.workbooks), row_tasks(t.sheet_rows))
 
 
 def default_run_time(t: Tables) -> dt.datetime:

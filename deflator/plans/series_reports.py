@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from deflator.catalog import Tables
 from deflator.operators import analytics, history, market, publications
 from deflator.operators.restate import DEFAULT_ANCHOR
+from deflator.operators.sheet import row_tasks
 from deflator.plans.history_reports import restated_latest
 from deflator.plans.inputs import consensus_prices
 from deflator.storage import cut_lineage
@@ -90,8 +91,9 @@ def correlation_to_series(spark: SparkSession, tables_dir: str, reference_series
     if reference_series is None:
         reference_series = analytics.most_published_series(t.workbooks).first()["series_id"]
     own = F.col("series_id") == F.lit(reference_series)
+    rows = t.sheet_rows.where(own)
     reference = analytics.monthly_price_change(publications.series_consensus_price(
-        publications.price_candidates(t.sheet_rows.where(own), t.workbooks.where(own))))
+        publications.price_candidates(rows, t.workbooks.where(own)), row_tasks(rows)))
     changes = analytics.monthly_price_change(consensus_prices(t)).where(~own)
     return analytics.correlation_to_series(changes, reference)
 

@@ -45,6 +45,12 @@ def test_price_versions_shuffle_candidates_once(spark, capsys):
     assert capsys.readouterr().out.count("Exchange ") == 1
 
 
+def test_consensus_prices_are_spread_over_the_given_tasks(spark):
+    found = publications.series_consensus_price(candidates(spark), 7)
+    assert found.rdd.getNumPartitions() == 7
+    assert [tuple(r) for r in found.collect()] == [(7, MONTH, 5.0, 5, 5)]
+
+
 def test_cleaned_prices_are_read_once(spark, capsys):
     rows = spark.createDataFrame([(1, 7, 5, "01/2025", "1,5"), (1, 7, 6, "01/2025", "s/c"), (1, 7, 7, "02/2025", "-"), (1, 7, 8, "13/2025", None)],
                                  "workbook_id long, series_id long, row_idx long, period_raw string, price_raw string")
