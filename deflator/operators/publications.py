@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from deflator.functions.order import micros
 from deflator.operators.sheet import by_workbook, clean_sheet
+from deflator.storage import cut_lineage
 
 
 def _newest_publication_key() -> Column:
@@ -102,7 +103,9 @@ def duplicate_workbook_loads(workbooks: DataFrame, rows: DataFrame) -> DataFrame
     members = workbooks.join(groups.select("file_path", "published_at", "loads"),
                              ["file_path", "published_at"], "left_semi") \
         .select("workbook_id", "file_path", "published_at")
-    member_rows = rows.join(members, "workbook_id", "inner")
+    # Written first: Spark then knows how few they are, and drops the rows of all other workbooks before any shuffle.
+    members = cut_lineage(members, "repeated-loads")
+    member_rows = rows.join(members.select("workbook_id"), "workbook_id", "left_semi").join(members, "workbook_id", "inner")
     holders = member_rows.groupBy("file_path", "published_at", "row_idx", "period_raw", "price_raw").agg(
         F.count_distinct("workbook_id").alias("holders"))
     coverage = holders.groupBy("file_path", "published_at").agg(F.min("holders").alias("min_holders"))

@@ -60,3 +60,13 @@ def test_cleaned_prices_are_read_once(spark, capsys):
     found.explain()
     filters = [line for line in capsys.readouterr().out.splitlines() if "Filter" in line]
     assert not any("replace(" in line for line in filters)
+
+
+def test_rows_of_files_loaded_once_are_dropped_before_the_shuffle(spark, capsys):
+    books = spark.createDataFrame([(i, "a" if i < 2 else f"b{i}", day(1), day(2)) for i in range(9)],
+                                  "workbook_id long, file_path string, published_at timestamp_ntz, loaded_at timestamp_ntz")
+    rows = spark.range(9).selectExpr("id as workbook_id", "5L as row_idx", "'01/2025' as period_raw", "'1,5' as price_raw")
+    found = publications.duplicate_workbook_loads(books, rows)
+    assert [tuple(r) for r in found.collect()] == [("a", day(1), 2, 0, True)]
+    found.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
