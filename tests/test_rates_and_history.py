@@ -8,6 +8,8 @@ import glob
 
 from pyspark.sql import functions as F
 
+from compare import diff_rows
+from deflator.catalog import read_table
 from deflator.functions import name_key, repair_latin1_utf8
 from deflator.operators import history, rates
 from deflator.plans import ingest
@@ -149,3 +151,12 @@ def test_snapshot_is_dealt_by_run_after_responses_are_read(spark, small_tables,
     assert ingest.rates_csv_snapshot(spark, small_tables, str(tmp_path)).count()
     plan = capsys.readouterr().out
     assert "Scan parquet" in plan and "from_json" not in plan
+
+
+def test_stored_month_prices_are_those_of_deduplicated_history_without_its_labels(spark, odd_tables, capsys):
+    stored = read_table(spark, odd_tables, "price_history")
+    found = history.stored_month_prices(stored)
+    known = history.dedupe_history(stored).select("series_id", "dt_cmdty", "cmdty_vl_rs_um")
+    assert not diff_rows([tuple(r) for r in found.collect()], [tuple(r) for r in known.collect()], rel=0.0)
+    found.explain()
+    assert "nome_cmdty" not in capsys.readouterr().out
