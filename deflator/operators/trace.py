@@ -18,9 +18,9 @@ from deflator.operators.restate import (
     restate,
     with_anchor,
     with_cumulative_rates,
-    with_rate_codes,
 )
 from deflator.operators.sheet import clean_sheet, so_far
+from deflator.storage import cut_lineage
 
 
 def explain_real_prices(rows: DataFrame, series: DataFrame, latest: DataFrame, anchor: dt.date = DEFAULT_ANCHOR) -> DataFrame:
@@ -63,17 +63,26 @@ def republish_changes(rows: DataFrame, workbooks: DataFrame, series: DataFrame,
     ``observations`` are all typed rate records with their receive times, so the rates known at that
     time can be told from today's. Only workbooks loaded since, and those of series whose code has a
     changed rate, are restated, once with both rates in the same pass over their rows.
+
+    What rows need from the catalogs is first gathered by workbook. However large the catalogs are, the
+    rows are then dealt only once, by workbook, as their cleaning needs them anyway.
     """
     now = latest_rates(observations).select("rate_code", "period", "rate")
     then = latest_rates(observations.where(F.col("received_at").isNull() | (F.col("received_at") <= F.lit(since)))).select(
         "rate_code", "period", F.col("rate").alias("old_rate"))
-    both = now.join(then, ["rate_code", "period"], "left")
+    # Written, so that Spark knows how small it is: one row for each code and month.
+    both = cut_lineage(now.join(then, ["rate_code", "period"], "left"), "old-and-new-rates")
     changed = both.where(~F.col("rate").eqNullSafe(F.col("old_rate"))).select("rate_code").distinct()
-    touched = series.join(changed, "rate_code", "left_semi").select("series_id", F.lit(True).alias("touched"))
+    codes = series.select("series_id", "rate_code").join(changed.withColumn("touched", F.lit(True)), "rate_code", "left")
     fresh = workbooks.where(F.col("loaded_at") > F.lit(since)).select("workbook_id", F.lit(True).alias("fresh"))
-    affected = rows.join(fresh, "workbook_id", "left").join(touched, "series_id", "left").where("fresh or touched")
+    affected = rows.select("workbook_id", "series_id").distinct().join(codes, "series_id", "left") \
+        .join(fresh, "workbook_id", "left").where("fresh or touched") \
+        .groupBy("workbook_id", "fresh").agg(F.collect_list(F.struct("series_id", "rate_code")).alias("codes"))
+    own = F.filter("codes", lambda c: c["series_id"].eqNullSafe(F.col("series_id")))
+    coded = rows.join(cut_lineage(affected, "affected-workbooks"), "workbook_id") \
+        .withColumn("code", F.explode(own)).withColumn("rate_code", F.col("code.rate_code")).drop("codes", "code")
 
-    df = clean_sheet(with_rate_codes(affected, series)).join(both, ["rate_code", "period"], "left")
+    df = clean_sheet(coded).join(both, ["rate_code", "period"], "left")
     real = round_cents(restate_additive("price", "cum_rate", "anchor_cum_rate"))
     df = with_anchor(with_cumulative_rates(df), anchor).withColumn("real_price", real)
     df = with_anchor(with_cumulative_rates(df.withColumn("rate", F.col("old_rate"))), anchor)

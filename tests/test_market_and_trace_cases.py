@@ -75,6 +75,21 @@ def test_republished_prices_are_new_or_changed(spark, series):
     assert trace.republish_changes(rows, books, series, observations, T(2027, 1, 1)).isEmpty()
 
 
+def test_rows_are_dealt_once_for_republished_prices_beside_large_catalogs(spark, series, capsys):
+    rows = spark.createDataFrame([(1, 1, 5, "03/2025", "100,00")], ROWS)
+    books = spark.createDataFrame([(1, 1, "1.xlsx", "t", None, OLD, NEW)], WORKBOOKS)
+    observations = spark.createDataFrame(
+        [(1, 433, OLD, 0, m(3), 2.0)], "fetch_id long, rate_code long, received_at timestamp_ntz, pos int, period date, rate double")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        trace.republish_changes(rows, books, series, observations, T(2026, 1, 1)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(workbook_id" in plan and "hashpartitioning(series_id" not in plan
+
+
 def test_price_versions(spark):
     books = [  # workbook, published, loaded, price
         (1, 1, 1, 10.0), (2, 3, 3, 11.0), (3, 3, 4, 99.0), (4, 2, 5, 50.0), (5, 6, 6, 11.0), (6, 7, 7, 10.0), (7, 8, 7, 12.0)]
