@@ -131,6 +131,23 @@ def test_forecast_backtest_of_a_straight_line(spark):
     assert row.forecast_error == pytest.approx((1 / 2 + 1 / 3) / 5)
 
 
+def test_forecast_backtest_equals_forecasts_of_earlier_months_from_plain_sums(spark, capsys):
+    prices = [(1, m(i % 12 + 1, 2020 + i // 12), 50.0 + i * i % 17) for i in range(30) if i not in (7, 8, 20)]
+    errors = []
+    for n, (_, month, price) in enumerate(prices[1:], 1):
+        if (month.year - prices[n - 1][1].year) * 12 + month.month - prices[n - 1][1].month == 1:
+            errors.append((prices[:n], price))
+    known = spark.createDataFrame([(i, period, value) for i, (earlier, _) in enumerate(errors) for _, period, value in earlier], PRICES)
+    forecasts = {r.series_id: r.forecast_price for r in analytics.forecast_price(known).collect()}
+    tested = analytics.forecast_backtest(spark.createDataFrame(prices, PRICES))
+    row, = tested.collect()
+    assert row.months == len(errors)
+    assert row.forecast_error == pytest.approx(sum(abs(forecasts[i] - price) / price for i, (_, price) in enumerate(errors)) / len(errors))
+    # Regression aggregates over sliding windows take most of the time of a large table.
+    tested.explain()
+    assert "regr_" not in capsys.readouterr().out
+
+
 def test_label_mismatches(spark, series):
     labels = [("boi_sp", "Boi", "R$/@"), ("  BÓI   SP", "Boi", "R$/@"), ("Boi S P", "boi", None), ("Boi S P", "Boi", "R$/@")]
     stored = [(1, m(i + 1), *label, 1.0, 0.0, m(1)) for i, label in enumerate(labels)]
